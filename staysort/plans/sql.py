@@ -9,10 +9,14 @@ from __future__ import annotations
 from staysort.schema import HOLDOUT_SCHEMA, IMPRESSIONS_SCHEMA, double_columns
 
 
+def nan_to_null(c: str) -> str:
+    """NaN as NULL. Spelled through text: DuckDB may fold isnan() to false from Parquet
+    statistics that leave NaN out."""
+    return f"CASE WHEN lower({c}::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END"
+
+
 def _nan_free(table: str, schema) -> str:
-    fixes = ", ".join(
-        f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in double_columns(schema)
-    )
+    fixes = ", ".join(f"{nan_to_null(c)} AS {c}" for c in double_columns(schema))
     return f"SELECT * REPLACE ({fixes}) FROM {table}"
 
 
