@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 # Forest size and depth: deeper and larger than MLlib's defaults (20 trees of depth 5)
 # to approach fully grown trees while keeping each tree's node statistics bounded.
-N_TREES = 40
-MAX_DEPTH = 10
+N_TREES = 30
+MAX_DEPTH = 8
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "vector") -> DataFrame:

@@ -376,7 +376,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             }
         )
 
-    parts = selected.mapInPandas(moments, _CORR_STATS).where(F.col("n") > 0)
+    # k(k-1)/2 rows per task; checkpointed so the two merges below read them, not the log.
+    parts = selected.mapInPandas(moments, _CORR_STATS).where(F.col("n") > 0).checkpoint()
     totals = parts.groupBy("a", "b").agg(
         F.sum("n").alias("tn"),
         (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tma"),

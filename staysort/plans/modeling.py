@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysort.models.forest import MAX_DEPTH, N_TREES, assemble, fit_forest
-from staysort.models.linear import gram_statistics, prediction, r2_columns, solve_elastic_net
+from staysort.models.linear import (
+    gram_statistics,
+    prediction,
+    r2_by_group,
+    r2_columns,
+    solve_elastic_net,
+)
 from staysort.operators.ranking import rank_within_search
 from staysort.operators.sampling import split_rows
 from staysort.plans.preparation import prepare_holdout_table, prepare_train_table
@@ -41,17 +47,11 @@ def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     stats = gram_statistics(split.where(F.col("side") == "train"), FEATURES, "score")
     beta, intercept = solve_elastic_net(stats, ALPHA, L1_RATIO)
-    by_side = _side_r2(split, {"enet": prediction(beta, intercept, FEATURES)})
-    train, test = by_side.get("train"), by_side.get("test")
+    by_side = r2_by_group(split, FEATURES, "score", "side", np.array([beta]), np.array([intercept]))
+    n_train, r2_train = by_side.get("train", (0, [None]))
+    n_test, r2_test = by_side.get("test", (0, [None]))
     return spark.createDataFrame(
-        [
-            (
-                train["n"] if train else 0,
-                test["n"] if test else 0,
-                train["r2_enet"] if train else None,
-                test["r2_enet"] if test else None,
-            )
-        ],
+        [(n_train, n_test, r2_train[0], r2_test[0])],
         "n_train bigint, n_test bigint, r2_train double, r2_test double",
     )
 
@@ -60,18 +60,18 @@ def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """R2 on both sides for 60 penalties; is_best marks the first best held-out R2."""
     split = _split(spark, data_dir)
     stats = gram_statistics(split.where(F.col("side") == "train"), FEATURES, "score")
-    preds = {}
+    betas, intercepts = [], []
     warm = None
-    for i, a in enumerate(PATH_ALPHAS):
+    for a in PATH_ALPHAS:
         beta, intercept = solve_elastic_net(stats, a, PATH_L1_RATIO, warm_start=warm)
         warm = beta
-        preds[str(i)] = prediction(beta, intercept, FEATURES)
-    by_side = _side_r2(split, preds)
-    rows = []
-    for i, a in enumerate(PATH_ALPHAS):
-        tr = by_side.get("train")
-        te = by_side.get("test")
-        rows.append((a, tr[f"r2_{i}"] if tr else None, te[f"r2_{i}"] if te else None))
+        betas.append(beta)
+        intercepts.append(intercept)
+    by_side = r2_by_group(split, FEATURES, "score", "side", np.array(betas), np.array(intercepts))
+    none = [None] * len(PATH_ALPHAS)
+    r2_train = by_side.get("train", (0, none))[1]
+    r2_test = by_side.get("test", (0, none))[1]
+    rows = [(a, r2_train[i], r2_test[i]) for i, a in enumerate(PATH_ALPHAS)]
     tests = [r[2] if r[2] is not None else -np.inf for r in rows]
     best = int(np.argmax(tests))
     return spark.createDataFrame(
@@ -109,9 +109,11 @@ def r2_score(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     stats = gram_statistics(split.where(F.col("side") == "train"), FEATURES, "score")
     beta, intercept = solve_elastic_net(stats, ALPHA, L1_RATIO)
-    return r2_columns(
-        split, "score", {"enet": prediction(beta, intercept, FEATURES)}, group="side"
-    ).select(F.lit("elastic_net").alias("model"), "side", "n", F.col("r2_enet").alias("r2"))
+    by_side = r2_by_group(split, FEATURES, "score", "side", np.array([beta]), np.array([intercept]))
+    return spark.createDataFrame(
+        [("elastic_net", side, n, r2[0]) for side, (n, r2) in sorted(by_side.items())],
+        "model string, side string, n bigint, r2 double",
+    )
 
 
 def rank_by_prediction(prepared_holdout: DataFrame, score: F.Column) -> DataFrame:

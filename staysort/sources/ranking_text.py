@@ -43,11 +43,13 @@ def parse_sparse(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def densify(sparse: DataFrame, n_features: int, column: str = "sparse") -> DataFrame:
-    """Replace the index map by a dense array of `n_features` doubles (absent = 0)."""
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(n_features)),
-        lambda i: F.coalesce(F.try_element_at(F.col(column), i), F.lit(0.0)),
-    )
+    """Replace the index map by a dense array of `n_features` doubles (absent = 0).
+
+    One lookup expression per index, all reading the map built by the previous
+    projection (a lambda over a sequence would rebuild the map for every index).
+    """
+    m = F.col(column)
+    dense = F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(1, n_features + 1)])
     return sparse.withColumn("features", dense).drop(column)
 
 
