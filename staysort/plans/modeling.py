@@ -16,8 +16,14 @@ from staysort.models.linear import (
     r2_columns,
     solve_elastic_net,
 )
+from staysort.functions.labels import relevance_label
+from staysort.operators.cleaning import apply_cleaning, fit_cleaning
+from staysort.operators.metrics import displayed_order, search_ndcg
 from staysort.operators.ranking import rank_within_search
-from staysort.operators.sampling import split_rows
+from staysort.operators.rates import attach_rates_stored, hotel_rates
+from staysort.operators.sampling import split_rows, split_searches
+from staysort.plans import tables
+from staysort.plans.prepare import add_row_features, prepare_train
 from staysort.plans.preparation import prepare_holdout_table, prepare_train_table
 from staysort.schema import FEATURES
 
@@ -134,3 +140,35 @@ def rank_holdout_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = prepare_holdout_table(spark, data_dir)
     ranked = rank_by_prediction(holdout, prediction(beta, intercept, FEATURES))
     return ranked.select("srch_id", "prop_id", "rank")
+
+
+def model_ndcg_comparison(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """NDCG@k on held-out searches: the elastic net's order, the displayed order and the
+    expected value of a random order, on the same validation searches.
+
+    The log is split by search first (every ninth search to validation), and the
+    cleaning state and hotel rates are fitted on the training searches only, so the
+    validation rows' own clicks and bookings never reach their features.
+    """
+    raw = split_searches(tables.impressions(spark, data_dir)).checkpoint()
+    train_raw = raw.where(F.col("side") == "train").drop("side")
+    valid_raw = raw.where(F.col("side") == "validation").drop("side")
+    state = fit_cleaning(train_raw)
+    train = prepare_train(train_raw, state)
+    rates = hotel_rates(apply_cleaning(train_raw, state))
+    valid = add_row_features(attach_rates_stored(apply_cleaning(valid_raw, state), rates), state).withColumn(
+        "label", relevance_label()
+    )
+    stats = gram_statistics(train, FEATURES, "score")
+    beta, intercept = solve_elastic_net(stats, ALPHA, L1_RATIO)
+    scored = valid.withColumn("prediction", prediction(beta, intercept, FEATURES))
+    model = search_ndcg(
+        scored, "label", [F.col("prediction").desc_nulls_last(), F.col("prop_id").asc()], k=k, with_random=True
+    )
+    shown = search_ndcg(scored, "label", displayed_order(), k=k)
+    m = model.agg(F.avg("ndcg").alias("a"), F.avg("ndcg_random").alias("r"), F.count(F.lit(1)).alias("n")).first()
+    s = shown.agg(F.avg("ndcg").alias("a")).first()
+    return spark.createDataFrame(
+        [("elastic_net", m["a"], m["n"]), ("displayed", s["a"], m["n"]), ("random", m["r"], m["n"])],
+        "ranking string, ndcg double, n_searches bigint",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staysort.functions.features import starrating_diff, usd_diff
 from staysort.operators import profiling, rates
-from staysort.operators.quality import dedupe, duplicate_pairs, quarantine_report
+from staysort.operators.quality import dedupe, duplicate_pairs, first_broken_rule, quarantine_report
 from staysort.plans import tables
 from staysort.plans.sql import IMPRESSIONS_NAN_FREE
 from staysort.schema import ID_COLUMNS, IMPRESSION_COLUMNS, numeric_columns, IMPRESSIONS_SCHEMA
@@ -500,3 +500,25 @@ SELECT unnest([{", ".join(_corr_entry(CORRELATION_COLUMNS[i], CORRELATION_COLUMN
                     for i in range(len(CORRELATION_COLUMNS)) for j in range(i))}], recursive := true)
 FROM t
 """
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each log rule first, and how many pass them all."""
+    checked = first_broken_rule(tables.impressions(spark, data_dir))
+    return checked.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT coalesce(reason, 'valid') AS reason, count(*)::BIGINT AS n_rows FROM (
+  SELECT CASE
+    WHEN srch_id IS NULL OR prop_id IS NULL OR date_time IS NULL THEN 'missing_key'
+    WHEN click_bool IS NULL OR booking_bool IS NULL OR click_bool NOT IN (0, 1)
+         OR booking_bool NOT IN (0, 1) THEN 'bad_flag'
+    WHEN booking_bool = 1 AND click_bool = 0 THEN 'booked_not_clicked'
+    WHEN position IS NULL OR position < 1 THEN 'bad_position'
+    WHEN price_usd IS NULL OR price_usd < 0 THEN 'bad_price'
+  END AS reason FROM ({IMPRESSIONS_NAN_FREE}))
+GROUP BY 1
+"""

@@ -50,6 +50,7 @@ CASES = {
     "stream_hotel_rates": (streams.stream_hotel_rates, streams.STREAM_HOTEL_RATES_SQL),
     "stream_daily_activity": (streams.stream_daily_activity, streams.STREAM_DAILY_ACTIVITY_SQL),
     "stream_dedupe_impressions": (streams.stream_dedupe_impressions, profiles.DEDUPE_SQL),
+    "quarantine_reason_counts": (profiles.quarantine_reason_counts, profiles.QUARANTINE_REASON_COUNTS_SQL),
 }
 
 
