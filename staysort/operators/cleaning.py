@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staysort.functions.columns import non_finite_to_null
 from staysort.operators.ordinal import exact_quantiles, quantile_row
 
 # Rows priced above this are dropped as outliers; a missing price is kept.
@@ -156,3 +157,17 @@ def apply_cleaning(df: DataFrame, state: CleaningState, limit: float = PRICE_LIM
 def clean_impressions(df: DataFrame, *, approximate: bool = False) -> DataFrame:
     """Fit on `df` itself (statistics before any row is dropped), then clean it."""
     return apply_cleaning(df, fit_cleaning(df, approximate=approximate))
+
+
+def sanitize_nonfinite(df: DataFrame, refill: dict[str, float] | None = None) -> DataFrame:
+    """Turn NaN and +/-infinity into NULL in every floating column, then fill the
+    columns named in `refill` (the training recipe refills only usd_diff, with 1.1)."""
+    floating = [
+        f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")
+    ]
+    out = df.withColumns({c: non_finite_to_null(c) for c in floating}) if floating else df
+    if refill:
+        out = out.withColumns(
+            {c: F.coalesce(F.col(c), F.lit(float(v))) for c, v in refill.items() if c in out.columns}
+        )
+    return out

@@ -94,8 +94,13 @@ def prepare_holdout_job(
 
 
 def store_rates_job(spark: SparkSession, source: str, output: str) -> None:
-    """Per-hotel percentages over the raw log, written as prop_id, booked_percentage, clicked_percentage."""
-    sinks.write_table(hotel_rates(_log_table(spark, source)), output)
+    """Per-hotel percentages over the raw log, written as prop_id, booked_percentage,
+    clicked_percentage (CSV with a header when `output` ends in .csv, else Parquet)."""
+    rates = hotel_rates(_log_table(spark, source))
+    if output.endswith(".csv"):
+        sinks.write_csv(rates, output)
+    else:
+        sinks.write_table(rates, output)
 
 
 def refresh_rates_job(spark: SparkSession, table: str, source: str) -> str:

@@ -36,6 +36,11 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None
     out.write.mode("overwrite").parquet(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV with a header and no index column (for tools that read CSV)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
 def replace_table(df: DataFrame, path: str) -> str:
     """Write `df` as a new version under `path` and return its folder.
 

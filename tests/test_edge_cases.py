@@ -58,6 +58,14 @@ def test_finite_check_counts_nan_and_infinities(spark):
     assert profiling.non_finite_cells(df.where("x = 1.0"), ["x"]).first().all_finite
 
 
+def test_sanitize_nonfinite_refills_only_named_columns(spark):
+    df = spark.createDataFrame(
+        [(1.0, float("inf")), (float("-inf"), float("nan")), (None, 2.0)], "usd_diff double, other double"
+    )
+    got = [tuple(r) for r in cleaning.sanitize_nonfinite(df, {"usd_diff": 1.1}).collect()]
+    assert got == [(1.0, None), (1.1, None), (1.1, 2.0)]
+
+
 def test_starrating_diff(spark):
     df = spark.createDataFrame([(4.5, 3), (None, 3)], "v double, h int")
     got = [r[0] for r in df.select(starrating_diff("v", "h")).collect()]
