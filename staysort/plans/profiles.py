@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables and returns the
 report as a DataFrame. The SQL constants state the same reports in DuckDB terms and
-serve as their tests' reference.
+serve as their tests' expected results.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in DuckDB, what each report returns.
+"""Shared pieces of the SQL that states, in DuckDB, what each report returns.
 
 The reports' tests run this SQL with DuckDB over the same Parquet tables, registered
 as views under their table names, and compare it with the Spark result.

@@ -56,7 +56,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     query, sql = CASES[name]
     got = query(spark, data_dir)
