@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staysort.functions.features import starrating_diff, usd_diff
 from staysort.operators import profiling, rates
+from staysort.operators.ranking import rank_within_search
 from staysort.operators.quality import dedupe, duplicate_pairs, first_broken_rule, quarantine_report
 from staysort.plans import tables
 from staysort.plans.sql import IMPRESSIONS_NAN_FREE
@@ -522,3 +523,32 @@ SELECT coalesce(reason, 'valid') AS reason, count(*)::BIGINT AS n_rows FROM (
   END AS reason FROM ({IMPRESSIONS_NAN_FREE}))
 GROUP BY 1
 """
+
+
+def click_rate_by_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks, bookings and click-through rate by a hotel's price rank in
+    its search (1 = cheapest, ties by hotel id; missing prices last).
+
+    One window per search and a map-side combined count per rank.
+    """
+    ranked = rank_within_search(tables.impressions(spark, data_dir), "price_usd", ascending=True, name="price_rank")
+    return (
+        ranked.groupBy("price_rank")
+        .agg(
+            F.count(F.lit(1)).alias("impressions"),
+            F.count_if(F.col("click_bool") == 1).alias("clicks"),
+            F.count_if(F.col("booking_bool") == 1).alias("bookings"),
+        )
+        .withColumn("ctr", F.col("clicks") / F.col("impressions"))
+    )
+
+
+CLICK_RATE_BY_PRICE_RANK_SQL = f"""
+SELECT price_rank::INTEGER AS price_rank, count(*)::BIGINT AS impressions,
+       count(*) FILTER (WHERE click_bool = 1)::BIGINT AS clicks,
+       count(*) FILTER (WHERE booking_bool = 1)::BIGINT AS bookings,
+       count(*) FILTER (WHERE click_bool = 1) / count(*) AS ctr
+FROM (SELECT *, row_number() OVER (PARTITION BY srch_id ORDER BY price_usd ASC NULLS LAST, prop_id ASC NULLS LAST) AS price_rank
+      FROM ({IMPRESSIONS_NAN_FREE}))
+GROUP BY 1
+"""

@@ -51,6 +51,7 @@ CASES = {
     "stream_daily_activity": (streams.stream_daily_activity, streams.STREAM_DAILY_ACTIVITY_SQL),
     "stream_dedupe_impressions": (streams.stream_dedupe_impressions, profiles.DEDUPE_SQL),
     "quarantine_reason_counts": (profiles.quarantine_reason_counts, profiles.QUARANTINE_REASON_COUNTS_SQL),
+    "click_rate_by_price_rank": (profiles.click_rate_by_price_rank, profiles.CLICK_RATE_BY_PRICE_RANK_SQL),
 }
 
 
