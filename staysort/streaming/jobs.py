@@ -15,7 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staysort.functions.columns import nan_to_null
 from staysort.schema import IMPRESSIONS_SCHEMA, double_columns
-from staysort.streaming.tables import overwrite_partitions, read_current, read_partitions, upsert
+from staysort.streaming.tables import (
+    has_files,
+    overwrite_partitions,
+    read_current,
+    read_partitions,
+    upsert,
+)
 
 HOTEL_TABLE_SCHEMA = (
     "prop_id bigint, impressions bigint, bookings bigint, clicks bigint, "
@@ -127,6 +133,8 @@ def start_daily_activity(
     )
     searches_path = f"{table}/by_search"
     days_path = f"{table}/by_day"
+    finished_path = f"{table}/finished_days"
+    lateness_days = int(lateness.split()[0]) if lateness.split()[-1].startswith("day") else 0
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -147,6 +155,8 @@ def start_daily_activity(
             F.sum("bookings").alias("bookings"),
         )
         overwrite_partitions(days, days_path, "day")
+        if lateness_days:
+            _append_finished_days(s, days_path, finished_path, lateness_days)
 
     writer = (
         per_search.writeStream.outputMode("update")
@@ -156,10 +166,29 @@ def start_daily_activity(
     return _run(writer, available_now)
 
 
+def _append_finished_days(spark: SparkSession, days_path: str, finished_path: str, lateness_days: int) -> None:
+    """Append days that can no longer change (a full lateness period after the newest
+    day seen) to the finished-days table, each day once even if a batch is replayed."""
+    days = spark.read.schema(DAY_TABLE_SCHEMA).parquet(days_path)
+    newest = days.agg(F.max("day")).first()[0]
+    if newest is None:
+        return
+    closed = days.where(F.date_add(F.col("day"), lateness_days + 1) <= F.lit(newest))
+    if has_files(spark, finished_path):
+        done = spark.read.schema(DAY_TABLE_SCHEMA).parquet(finished_path).select("day")
+        closed = closed.join(done, "day", "left_anti")
+    closed.write.mode("append").parquet(finished_path)
+
+
+def finished_days_table(spark: SparkSession, table: str) -> DataFrame:
+    """Days appended once they were closed for late rows."""
+    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{table}/finished_days")
+
+
 def daily_activity_table(spark: SparkSession, table: str) -> DataFrame:
-    try:
+    if has_files(spark, f"{table}/by_day"):
         days = spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{table}/by_day")
-    except Exception:
+    else:
         days = spark.createDataFrame([], DAY_TABLE_SCHEMA)
     return days.select("day", "searches", "n_rows", "clicks", "bookings")
 

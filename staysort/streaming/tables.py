@@ -49,10 +49,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 def read_partitions(spark: SparkSession, path: str, partition: str, values: DataFrame, schema: str) -> DataFrame:
     """Rows of the partitioned table at `path` whose partition value is in `values`."""
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not has_files(spark, path):
         return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(path)
     return table.join(values.select(partition).distinct(), partition, "left_semi")
 
 

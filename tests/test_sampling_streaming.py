@@ -115,3 +115,10 @@ def test_stream_restarts_and_matches_batch(spark, data_root, scratch_dir, job):
         got, sql = spark.read.parquet(out), profiles.DEDUPE_SQL
     expected = duck(data_dir).sql(sql).fetchall()
     assert normalise(got.collect()) == normalise(expected)
+    if job == "daily_activity":
+        finished = jobs.finished_days_table(spark, out).collect()
+        days = {r.day: r.asDict() for r in got.collect()}
+        assert len({r.day for r in finished}) == len(finished) > 0
+        assert all(r.asDict() == days[r.day] for r in finished)
+        newest = max(days)
+        assert all((newest - r.day).days >= 22 for r in finished)
