@@ -149,3 +149,12 @@ def test_rank_scores_job_stops_when_not_aligned(spark, data_root, scratch_dir):
     saved.limit(3).write.parquet(f"{scratch_dir}/few.parquet")
     with pytest.raises(jobs.NotAligned):
         jobs.rank_scores_job(spark, f"{scratch_dir}/few.parquet", f"{d}/holdout_impressions.parquet", f"{scratch_dir}/out2")
+
+
+def test_command_line_writes_rates_csv(spark, data_root, scratch_dir):
+    from staysort.__main__ import main
+
+    main(["store-rates", "--input", f"{data_root}/sf0.001/search_impressions.parquet", "--output", f"{scratch_dir}/rates.csv"])
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/rates.csv")
+    assert back.columns == ["prop_id", "booked_percentage", "clicked_percentage"]
+    assert back.count() == tables.impressions(spark, f"{data_root}/sf0.001").select("prop_id").distinct().count()
