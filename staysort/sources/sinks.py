@@ -38,7 +38,13 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header and no index column (for tools that read CSV)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(path)
+    )
 
 
 def replace_table(df: DataFrame, path: str) -> str:

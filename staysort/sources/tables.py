@@ -127,7 +127,6 @@ def read_impressions_csv(
         .option("nullValue", null_value)
         .option("nanValue", "NaN")
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
         .schema(schema)
         .csv(path)
     )

@@ -4,7 +4,7 @@ tables and on the table copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from conftest import duck, normalise
-from staysort.plans import datasets, evaluation, preparation, profiles, streams
+from staysort.plans import datasets, evaluation, operators, preparation, profiles, streams
 
 CASES = {
     "quarantine_bad_impressions": (profiles.quarantine_bad_impressions, profiles.QUARANTINE_SQL),
@@ -52,6 +52,28 @@ CASES = {
     "stream_dedupe_impressions": (streams.stream_dedupe_impressions, profiles.DEDUPE_SQL),
     "quarantine_reason_counts": (profiles.quarantine_reason_counts, profiles.QUARANTINE_REASON_COUNTS_SQL),
     "click_rate_by_price_rank": (profiles.click_rate_by_price_rank, profiles.CLICK_RATE_BY_PRICE_RANK_SQL),
+    "project_columns": (operators.project_columns, operators.PROJECT_COLUMNS_SQL),
+    "drop_outliers": (operators.drop_outliers, operators.DROP_OUTLIERS_SQL),
+    "fill_constant": (operators.fill_constant, operators.FILL_CONSTANT_SQL),
+    "fill_median": (operators.fill_median, operators.FILL_MEDIAN_SQL),
+    "fill_quantile": (operators.fill_quantile, operators.FILL_QUANTILE_SQL),
+    "sanitize_nonfinite": (operators.sanitize_nonfinite, operators.SANITIZE_NONFINITE_SQL),
+    "starrating_diff": (operators.starrating_diff, operators.STARRATING_DIFF_SQL),
+    "usd_diff": (operators.usd_diff, operators.USD_DIFF_SQL),
+    "ad_vs_real": (operators.ad_vs_real, operators.AD_VS_REAL_SQL),
+    "avg_comp_rate": (operators.avg_comp_rate, operators.AVG_COMP_RATE_SQL),
+    "search_month": (operators.search_month, operators.SEARCH_MONTH_SQL),
+    "composite_features": (operators.composite_features, operators.COMPOSITE_FEATURES_SQL),
+    "same_country": (operators.same_country, operators.SAME_COUNTRY_SQL),
+    "relevance_label": (operators.relevance_labels, operators.RELEVANCE_LABEL_SQL),
+    "position_grade": (operators.position_grades, operators.POSITION_GRADE_SQL),
+    "blended_label": (operators.blended, operators.BLENDED_LABEL_SQL),
+    "attach_rates_train": (operators.attach_rates_train, operators.ATTACH_RATES_TRAIN_SQL),
+    "attach_rates_test": (operators.attach_rates_test, operators.ATTACH_RATES_TEST_SQL),
+    "keep_searches": (operators.keep_searches, operators.KEEP_SEARCHES_SQL),
+    "union_all": (operators.union_all, operators.UNION_ALL_SQL),
+    "rank_within_search": (operators.rank_within_search, operators.RANK_WITHIN_SEARCH_SQL),
+    "add_features": (operators.add_features, operators.ADD_FEATURES_SQL),
 }
 
 
