@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysort.session import checkpoint_root
+from staysort.session import checkpoint_root, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -46,7 +46,7 @@ def with_ordinal(
         .withColumn("_row_id", F.monotonically_increasing_id())
         .drop("_tie")
     )
-    numbered = ranged.checkpoint(eager=True)
+    numbered = materialize(ranged)
     part = F.shiftright("_row_id", _LOCAL_BITS).alias("_part")
     counts = numbered.groupBy(part).count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,9 +83,9 @@ def value_positions(
         .orderBy(value_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = ranged.withColumn(
-        "_local", F.coalesce(F.sum(weight_col).over(earlier), F.lit(0)).cast("long")
-    ).checkpoint(eager=True)
+    local = materialize(
+        ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(earlier), F.lit(0)).cast("long"))
+    )
     totals = local.groupBy("_part", group_col).agg(F.sum(weight_col).alias("_total"))
     before = (
         Window.partitionBy(group_col)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from staysort.functions.features import same_country, search_month
 from staysort.operators.ordinal import exact_quantiles
+from staysort.session import materialize
 
 
 def value_counts(df: DataFrame, column: str = "prop_id") -> DataFrame:
@@ -377,7 +378,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
 
     # k(k-1)/2 rows per task; checkpointed so the two merges below read them, not the log.
-    parts = selected.mapInPandas(moments, _CORR_STATS).where(F.col("n") > 0).checkpoint()
+    parts = materialize(selected.mapInPandas(moments, _CORR_STATS).where(F.col("n") > 0))
     totals = parts.groupBy("a", "b").agg(
         F.sum("n").alias("tn"),
         (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tma"),

@@ -22,7 +22,7 @@ from staysort.plans.datasets import saved_score_ranking, score_coverage, split_l
 from staysort.plans.modeling import rank_by_prediction
 from staysort.plans.prepare import prepare_holdout, prepare_train, prepare_train_balanced
 from staysort.schema import FEATURES
-from staysort.session import work_dir
+from staysort.session import materialize, work_dir
 from staysort.sources import ranking_text, scores, sinks
 from staysort.sources.tables import (
     read_holdout,
@@ -109,7 +109,7 @@ def refresh_rates_job(spark: SparkSession, table: str, source: str) -> str:
     stored = read_hotel_rates(spark, current) if current else spark.createDataFrame(
         [], "prop_id bigint, booked_percentage double, clicked_percentage double"
     )
-    merged = refresh_rates(stored, _log_table(spark, source)).checkpoint()
+    merged = materialize(refresh_rates(stored, _log_table(spark, source)))
     return sinks.replace_table(merged, table)
 
 
@@ -137,7 +137,7 @@ def export_ranking_job(spark: SparkSession, prepared_path: str, output: str, hol
 
 def split_ranking_job(spark: SparkSession, source: str, train_out: str, valid_out: str) -> None:
     """Split ranking-dataset lines by query into training and validation folders."""
-    sided = split_lines(_read_lines(spark, source)).checkpoint()
+    sided = materialize(split_lines(_read_lines(spark, source)))
     for side, out in (("train", train_out), ("validation", valid_out)):
         ranking_text.write_ranking_lines(sided.where(F.col("side") == side), out)
 
@@ -155,7 +155,7 @@ def train_and_rank_job(
     Logs trees fitted, validation NDCG@5 per round and feature importances.
     """
     parsed = ranking_text.parse_ranking_lines(_read_lines(spark, lines_path), len(FEATURES))
-    sided = split_searches(parsed, query="qid").checkpoint()
+    sided = materialize(split_searches(parsed, query="qid"))
     state = lambdamart.fit(
         sided.where(F.col("side") == "train").drop("side"),
         sided.where(F.col("side") == "validation").drop("side"),

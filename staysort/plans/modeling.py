@@ -26,6 +26,7 @@ from staysort.plans import tables
 from staysort.plans.prepare import add_row_features, prepare_train
 from staysort.plans.preparation import prepare_holdout_table, prepare_train_table
 from staysort.schema import FEATURES
+from staysort.session import materialize
 
 # Penalty of the elastic net and its share of L1.
 ALPHA = 1e-5
@@ -150,7 +151,7 @@ def model_ndcg_comparison(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     cleaning state and hotel rates are fitted on the training searches only, so the
     validation rows' own clicks and bookings never reach their features.
     """
-    raw = split_searches(tables.impressions(spark, data_dir)).checkpoint()
+    raw = materialize(split_searches(tables.impressions(spark, data_dir)))
     train_raw = raw.where(F.col("side") == "train").drop("side")
     valid_raw = raw.where(F.col("side") == "validation").drop("side")
     state = fit_cleaning(train_raw)

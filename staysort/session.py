@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -32,3 +32,18 @@ def work_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
     gets a fresh folder.
     """
     return f"{checkpoint_root(spark)}/staysort/{job}/{key or uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of `df` in the shared folder, computed once.
+
+    The rows are cached while the checkpoint is written (otherwise Spark computes them
+    once to count and again to write), and the cache is released afterwards: the
+    returned frame reads the checkpoint files, so a lost executor costs a re-read, not a
+    recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done

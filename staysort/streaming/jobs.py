@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staysort.functions.columns import nan_to_null
 from staysort.schema import IMPRESSIONS_SCHEMA, double_columns
+from staysort.session import materialize
 from staysort.streaming.tables import (
     has_files,
     overwrite_partitions,
@@ -138,14 +139,10 @@ def start_daily_activity(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        updates = batch.select(
-            "srch_id", "n_rows", "clicks", "bookings", "day"
-        ).checkpoint()
+        updates = materialize(batch.select("srch_id", "n_rows", "clicks", "bookings", "day"))
         old = read_partitions(s, searches_path, "day", updates, DAY_SEARCH_SCHEMA)
-        merged = (
-            old.join(updates.select("day", "srch_id"), ["day", "srch_id"], "left_anti")
-            .unionByName(updates)
-            .checkpoint()
+        merged = materialize(
+            old.join(updates.select("day", "srch_id"), ["day", "srch_id"], "left_anti").unionByName(updates)
         )
         overwrite_partitions(merged, searches_path, "day")
         days = merged.groupBy("day").agg(

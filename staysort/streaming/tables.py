@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysort.session import materialize
 from staysort.sources.sinks import current_table, replace_table
 
 
@@ -33,7 +34,7 @@ def upsert(
     """
     old = read_current(spark, path, schema)
     kept = old.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates.select(*old.columns)).checkpoint()
+    merged = materialize(kept.unionByName(updates.select(*old.columns)))
     replace_table(merged, path)
 
 
