@@ -37,7 +37,17 @@ def with_ordinal(
     row id breaks the tie so that even a huge group of copies spreads over partitions.
     The numbered rows are checkpointed, so the places stay fixed if a task is rerun.
     """
-    checkpoint_root(df.sparkSession)
+    return ordinal_and_count(df, order_by, name, partitions)[0]
+
+
+def ordinal_and_count(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str = "ordinal",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """`with_ordinal` plus the row count, which comes free with the partition offsets."""
+    spark = df.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     salted = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = (
@@ -47,19 +57,23 @@ def with_ordinal(
         .drop("_tie")
     )
     numbered = materialize(ranged)
-    part = F.shiftright("_row_id", _LOCAL_BITS).alias("_part")
-    counts = numbered.groupBy(part).count()
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")
+    # One row per non-empty partition: a table bounded by the partition count.
+    counts = (
+        numbered.groupBy(F.shiftright("_row_id", _LOCAL_BITS).alias("_part")).count().collect()
     )
+    offsets, total = [], 0
+    for row in sorted(counts, key=lambda r: r["_part"]):
+        offsets.append((int(row["_part"]), total))
+        total += int(row["count"])
+    offset_table = spark.createDataFrame(offsets, "_part long, _offset long")
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return (
+    out = (
         numbered.withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
-        .join(F.broadcast(offsets), "_part")
+        .join(F.broadcast(offset_table), "_part")
         .withColumn(name, (F.col("_offset") + local).cast("long"))
         .drop("_part", "_offset", "_row_id")
     )
+    return out, total
 
 
 def value_positions(

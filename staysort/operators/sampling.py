@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staysort.operators.ordinal import with_ordinal
+from staysort.operators.ordinal import ordinal_and_count, with_ordinal
 
 
 class NotEnoughRows(ValueError):
@@ -32,11 +32,10 @@ def take_exact(
 
     Raises NotEnoughRows when there are fewer than n candidates.
     """
-    total = candidates.count()
+    key = seeded_hash(seed, *identity)
+    numbered, total = ordinal_and_count(candidates, [key, *identity], name=name)
     if total < n:
         raise NotEnoughRows(f"asked for {n} rows, only {total} available")
-    key = seeded_hash(seed, *identity)
-    numbered = with_ordinal(candidates, [key, *identity], name=name)
     return numbered.where(F.col(name) < n).drop(name)
 
 
@@ -85,10 +84,9 @@ def split_rows(
     df: DataFrame, test_fraction: float = 0.33, seed: int = 13, side: str = "side"
 ) -> DataFrame:
     """Add `side`: exactly ceil(test_fraction * n) rows are 'test', the rest 'train'."""
-    n = df.count()
-    k = math.ceil(test_fraction * n)
     key = seeded_hash(seed, *df.columns)
-    numbered = with_ordinal(df, [key, *df.columns], name="_split")
+    numbered, n = ordinal_and_count(df, [key, *df.columns], name="_split")
+    k = math.ceil(test_fraction * n)
     return numbered.withColumn(
         side, F.when(F.col("_split") < k, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_split")
