@@ -9,6 +9,7 @@ bounded by the number of partitions, which the caller controls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -152,41 +153,41 @@ def exact_quantiles(
     present = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
     distinct = present.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_w"))
     positions = value_positions(distinct, "column_name", "value", "_w", partitions)
-    sizes = positions.groupBy("column_name").agg(F.sum("_w").alias("n"))
-    wanted = spark.createDataFrame(
-        [(c, float(q)) for c in columns for q in probabilities], "column_name string, q double"
-    )
-    targets = (
-        wanted.join(sizes, "column_name", "left")
-        .withColumn("h", F.col("q") * (F.col("n") - 1))
-        .withColumn("lo_rank", F.floor("h").cast("long"))
-        .withColumn("hi_rank", F.ceil("h").cast("long"))
-    )
-    picks = targets.select(
-        "column_name",
-        "q",
-        F.explode(F.array(F.col("lo_rank"), F.col("hi_rank"))).alias("rank"),
-    ).distinct()
-    found = (
-        positions.join(F.broadcast(picks), "column_name")
-        .where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_start") + F.col("_w")))
-        .select("column_name", "q", "rank", "value")
-    )
-    lo = found.select("column_name", "q", F.col("rank").alias("lo_rank"), F.col("value").alias("lo_value"))
-    hi = found.select("column_name", "q", F.col("rank").alias("hi_rank"), F.col("value").alias("hi_value"))
-    frac = F.col("h") - F.col("lo_rank")
-    return (
-        targets.join(lo, ["column_name", "q", "lo_rank"], "left")
-        .join(hi, ["column_name", "q", "hi_rank"], "left")
-        .select(
-            "column_name",
-            "q",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.when(F.col("lo_rank") == F.col("hi_rank"), F.col("lo_value"))
-            .otherwise(F.col("lo_value") + frac * (F.col("hi_value") - F.col("lo_value")))
-            .alias("value"),
+    # Present counts: one row per column.
+    sizes = {
+        r["column_name"]: int(r["n"])
+        for r in positions.groupBy("column_name").agg(F.sum("_w").alias("n")).collect()
+    }
+    targets = []
+    for c in columns:
+        n = sizes.get(c, 0)
+        for q in probabilities:
+            if n:
+                h = float(q) * (n - 1)
+                targets.append((c, float(q), n, h, math.floor(h), math.ceil(h)))
+            else:
+                targets.append((c, float(q), 0, None, None, None))
+    wanted = sorted({(c, r) for c, _, n, _, lo, hi in targets if n for r in (lo, hi)})
+    found: dict = {}
+    if wanted:
+        picks = spark.createDataFrame(wanted, "column_name string, rank long")
+        # At most two order statistics per (column, probability) come back.
+        hits = (
+            positions.join(F.broadcast(picks), "column_name")
+            .where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_start") + F.col("_w")))
+            .select("column_name", "rank", "value")
+            .collect()
         )
-    )
+        found = {(r["column_name"], r["rank"]): r["value"] for r in hits}
+    rows = []
+    for c, q, n, h, lo, hi in targets:
+        if not n:
+            rows.append((c, q, 0, None))
+            continue
+        lo_v, hi_v = found[(c, lo)], found[(c, hi)]
+        value = lo_v if lo == hi else lo_v + (h - lo) * (hi_v - lo_v)
+        rows.append((c, q, n, value))
+    return spark.createDataFrame(rows, "column_name string, q double, n long, value double")
 
 
 def quantile_row(quantiles: DataFrame, spec: Sequence[tuple[str, str, float]]) -> DataFrame:

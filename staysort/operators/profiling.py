@@ -172,7 +172,12 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Box-plot numbers per column: quartiles, whiskers at the last values within
-    1.5 IQR of the box, and counts of values beyond them."""
+    1.5 IQR of the box, and counts of values beyond them.
+
+    The quartiles come from the exact distributed quantiles (a few rows per column);
+    then one pass over the values finds both whiskers and both outlier counts, since a
+    value lies beyond a whisker exactly when it lies beyond the fence.
+    """
     q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     fences = q.groupBy("column_name").agg(
         F.max("n").alias("n_present"),
@@ -184,36 +189,26 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     values = _stack(df, columns).where(F.col("value").isNotNull())
     # One row per column: the fence table is as small as the column list.
-    whiskers = (
+    beyond = (
         values.join(F.broadcast(fences), "column_name")
         .groupBy("column_name")
         .agg(
             F.min(F.when(F.col("value") >= low_fence, F.col("value"))).alias("lower_whisker"),
             F.max(F.when(F.col("value") <= high_fence, F.col("value"))).alias("upper_whisker"),
+            F.count_if(F.col("value") < low_fence).alias("n_low"),
+            F.count_if(F.col("value") > high_fence).alias("n_high"),
         )
     )
-    counted = (
-        values.join(F.broadcast(whiskers), "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.count_if(F.col("value") < F.col("lower_whisker")).alias("n_low"),
-            F.count_if(F.col("value") > F.col("upper_whisker")).alias("n_high"),
-        )
-    )
-    return (
-        fences.join(whiskers, "column_name", "left")
-        .join(counted, "column_name", "left")
-        .select(
-            "column_name",
-            F.col("n_present").cast("long"),
-            "q1",
-            "median",
-            "q3",
-            "lower_whisker",
-            "upper_whisker",
-            F.coalesce("n_low", F.lit(0)).cast("long").alias("n_low"),
-            F.coalesce("n_high", F.lit(0)).cast("long").alias("n_high"),
-        )
+    return fences.join(beyond, "column_name", "left").select(
+        "column_name",
+        F.col("n_present").cast("long"),
+        "q1",
+        "median",
+        "q3",
+        "lower_whisker",
+        "upper_whisker",
+        F.coalesce("n_low", F.lit(0)).cast("long").alias("n_low"),
+        F.coalesce("n_high", F.lit(0)).cast("long").alias("n_high"),
     )
 
 
