@@ -25,6 +25,17 @@ def seeded_hash(seed: int, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def draw_order(seed: int, identity: list[str]) -> list[Column]:
+    """Sort keys of a seeded draw: a 64-bit hash of the seed and the row identity, then a
+    second independent 64-bit hash (or the identity itself when it is one or two
+    columns), so distinct rows tie with negligible probability at any size and the sort
+    stays two or three narrow keys wide."""
+    first = seeded_hash(seed, *identity)
+    if len(identity) <= 2:
+        return [first, *[F.col(c) for c in identity]]
+    return [first, seeded_hash(seed ^ 0x5DEECE66D, *identity)]
+
+
 def take_exact(
     candidates: DataFrame, n: int, seed: int, identity: list[str], name: str = "_pick"
 ) -> DataFrame:
@@ -32,8 +43,7 @@ def take_exact(
 
     Raises NotEnoughRows when there are fewer than n candidates.
     """
-    key = seeded_hash(seed, *identity)
-    numbered, total = ordinal_and_count(candidates, [key, *identity], name=name)
+    numbered, total = ordinal_and_count(candidates, draw_order(seed, identity), name=name)
     if total < n:
         raise NotEnoughRows(f"asked for {n} rows, only {total} available")
     return numbered.where(F.col(name) < n).drop(name)
@@ -84,8 +94,7 @@ def split_rows(
     df: DataFrame, test_fraction: float = 0.33, seed: int = 13, side: str = "side"
 ) -> DataFrame:
     """Add `side`: exactly ceil(test_fraction * n) rows are 'test', the rest 'train'."""
-    key = seeded_hash(seed, *df.columns)
-    numbered, n = ordinal_and_count(df, [key, *df.columns], name="_split")
+    numbered, n = ordinal_and_count(df, draw_order(seed, list(df.columns)), name="_split")
     k = math.ceil(test_fraction * n)
     return numbered.withColumn(
         side, F.when(F.col("_split") < k, F.lit("test")).otherwise(F.lit("train"))
