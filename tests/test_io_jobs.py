@@ -158,3 +158,25 @@ def test_command_line_writes_rates_csv(spark, data_root, scratch_dir):
     back = spark.read.option("header", True).csv(f"{scratch_dir}/rates.csv")
     assert back.columns == ["prop_id", "booked_percentage", "clicked_percentage"]
     assert back.count() == tables.impressions(spark, f"{data_root}/sf0.001").select("prop_id").distinct().count()
+
+
+def test_train_and_rank_job_writes_ranked_csv(spark, data_root, scratch_dir):
+    from staysort.models.lambdamart import LambdaMARTParams
+
+    d = f"{data_root}/sf0.001"
+    jobs.prepare_holdout_job(spark, f"{d}/holdout_impressions.parquet", f"{d}/hotel_rates.parquet", f"{scratch_dir}/holdout")
+    params = LambdaMARTParams(max_trees=3, patience=3, checkpoint_every=1, min_leaf=8)
+    state = jobs.train_and_rank_job(
+        spark, f"{d}/ranking_lines.parquet", f"{scratch_dir}/holdout", f"{scratch_dir}/ranked", params,
+        f"{scratch_dir}/state.json",
+    )
+    assert len(state.history) == 3 and state.done
+    lines = []
+    for path in sorted(glob.glob(f"{scratch_dir}/ranked/part-*")):
+        body = open(path).read().splitlines()
+        assert body[0] == "srch_id,prop_id"
+        lines.extend(tuple(map(int, row.split(","))) for row in body[1:])
+    searches = [s for s, _ in lines]
+    assert searches == sorted(searches)
+    holdout = spark.read.parquet(f"{scratch_dir}/holdout").select("srch_id", "prop_id").distinct().count()
+    assert len(lines) == len(set(lines)) == holdout
