@@ -552,3 +552,54 @@ FROM (SELECT *, row_number() OVER (PARTITION BY srch_id ORDER BY price_usd ASC N
       FROM ({IMPRESSIONS_NAN_FREE}))
 GROUP BY 1
 """
+
+
+def site_price_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per point of sale: mean displayed price for one-night and for longer stays, their
+    ratio, and the price-to-nights correlation. Sites that show prices per stay rather
+    than per night stand out with a ratio near the mean length of longer stays.
+
+    Outlier prices (above 50,000) are left out; one map-side combined aggregate by site.
+    """
+    df = tables.impressions(spark, data_dir).where(
+        F.col("price_usd").isNotNull() & (F.col("price_usd") <= 50000)
+    )
+    one = F.col("srch_length_of_stay") == 1
+    longer = F.col("srch_length_of_stay") > 1
+    price = F.col("price_usd")
+    stats = df.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.when(one, price)).alias("mean_price_one_night"),
+        F.avg(F.when(longer, price)).alias("mean_price_longer"),
+        F.avg(F.when(longer, F.col("srch_length_of_stay").cast("double"))).alias("mean_nights_longer"),
+        F.regr_sxy(price, F.col("srch_length_of_stay").cast("double")).alias("_s_price_nights"),
+        F.regr_syy(price, F.col("srch_length_of_stay").cast("double")).alias("_s_price"),
+        F.regr_sxx(price, F.col("srch_length_of_stay").cast("double")).alias("_s_nights"),
+    )
+    return stats.select(
+        "site_id",
+        "n_rows",
+        "mean_price_one_night",
+        "mean_price_longer",
+        "mean_nights_longer",
+        F.try_divide(F.col("mean_price_longer"), F.col("mean_price_one_night")).alias("price_ratio"),
+        F.when(
+            (F.col("_s_price") > 0) & (F.col("_s_nights") > 0),
+            F.col("_s_price_nights") / F.sqrt(F.col("_s_price") * F.col("_s_nights")),
+        ).alias("price_nights_corr"),
+    )
+
+
+SITE_PRICE_BASIS_SQL = f"""
+SELECT site_id, count(*)::BIGINT AS n_rows,
+       avg(price_usd) FILTER (WHERE srch_length_of_stay = 1) AS mean_price_one_night,
+       avg(price_usd) FILTER (WHERE srch_length_of_stay > 1) AS mean_price_longer,
+       avg(srch_length_of_stay::DOUBLE) FILTER (WHERE srch_length_of_stay > 1) AS mean_nights_longer,
+       CASE WHEN avg(price_usd) FILTER (WHERE srch_length_of_stay = 1) = 0 THEN NULL
+            ELSE avg(price_usd) FILTER (WHERE srch_length_of_stay > 1)
+                 / avg(price_usd) FILTER (WHERE srch_length_of_stay = 1) END AS price_ratio,
+       CASE WHEN var_pop(price_usd) > 0 AND var_pop(srch_length_of_stay) > 0
+            THEN corr(price_usd, srch_length_of_stay) END AS price_nights_corr
+FROM ({IMPRESSIONS_NAN_FREE}) WHERE price_usd IS NOT NULL AND price_usd <= 50000
+GROUP BY site_id
+"""

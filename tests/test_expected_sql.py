@@ -52,6 +52,7 @@ CASES = {
     "stream_dedupe_impressions": (streams.stream_dedupe_impressions, profiles.DEDUPE_SQL),
     "quarantine_reason_counts": (profiles.quarantine_reason_counts, profiles.QUARANTINE_REASON_COUNTS_SQL),
     "click_rate_by_price_rank": (profiles.click_rate_by_price_rank, profiles.CLICK_RATE_BY_PRICE_RANK_SQL),
+    "site_price_basis": (profiles.site_price_basis, profiles.SITE_PRICE_BASIS_SQL),
     "project_columns": (operators.project_columns, operators.PROJECT_COLUMNS_SQL),
     "drop_outliers": (operators.drop_outliers, operators.DROP_OUTLIERS_SQL),
     "fill_constant": (operators.fill_constant, operators.FILL_CONSTANT_SQL),
