@@ -321,32 +321,29 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
     def _batch_moments(x: np.ndarray):
-        """Pairwise-complete moments of one batch: entry [a, b] covers rows where a and b are
-        both present; means and squares of column a are over those rows."""
+        """Pairwise-complete moments of one batch: entry [a, b] covers rows where a and b
+        are both present; means and squares of column a are over those rows. Each column
+        is shifted by one of its own values first, so the matrix products stay accurate
+        and a column that is constant over a pair's rows keeps an exact mean and no spread."""
         m = ~np.isnan(x)
         mf = m.astype(np.float64)
-        x0 = np.where(m, x, 0.0)
+        counts = mf.sum(axis=0)
+        first = np.argmax(m, axis=0)
+        shift = np.where(counts > 0, x[first, np.arange(x.shape[1])], 0.0)
+        x0 = np.where(m, x - shift, 0.0)
         n = mf.T @ mf
-        with np.errstate(divide="ignore", invalid="ignore"):
-            safe = np.where(n > 0, n, 1.0)
-            mean_a = (x0.T @ mf) / safe  # [a, b]: mean of a where b present
-        mean_b = mean_a.T  # [a, b]: mean of b where a present
-        # Centre within the batch before multiplying, column by column of the partner mask.
-        k = x.shape[1]
-        qa = np.zeros((k, k))
-        cab = np.zeros((k, k))
-        for b in range(k):
-            rows = m[:, b]
-            if not rows.any():
-                continue
-            xs = x0[rows]
-            ms = mf[rows]
-            centred = (xs - mean_a[:, b]) * ms  # column a centred by its mean where b present
-            qa[:, b] = (centred * centred).sum(axis=0)
-            cb = (x0[rows, b][:, None] - mean_b[:, b][None, :]) * ms  # b centred per partner a
-            cab[:, b] = (centred * cb).sum(axis=0)
-        qb = qa.T
-        return n, mean_a, mean_b, qa, qb, cab
+        sums = x0.T @ mf  # [a, b]: sum of shifted a where b present
+        squares = (x0 * x0).T @ mf
+        cross = x0.T @ x0
+        safe = np.where(n > 0, n, 1.0)
+        mean_a = sums / safe
+        mean_b = sums.T / safe
+        qa = squares - n * mean_a * mean_a
+        # A column constant over the pair's rows leaves only rounding residue: make it 0.
+        qa = np.where(qa <= 1e-9 * squares, 0.0, qa)
+        cab = cross - n * mean_a * mean_b
+        cab = np.where((qa == 0) | (qa.T == 0), 0.0, cab)
+        return n, mean_a + shift[:, None], mean_b + shift[None, :], qa, qa.T, cab
 
     # The helpers are nested so that the task closure carries them by value.
     def moments(batches):
