@@ -204,3 +204,11 @@ def test_box_stats_whiskers(spark):
     assert (r.q1, r.median, r.q3) == (2.0, 3.0, 4.0)
     assert (r.lower_whisker, r.upper_whisker, r.n_low, r.n_high, r.n_present) == (1.0, 4.0, 0, 1, 5)
     assert not math.isnan(r.q1)
+
+
+def test_correlation_of_a_constant_column_is_missing_across_partitions(spark):
+    rows = [(0.1 if i % 7 else None, (i * 7919 % 1000) + 0.3, 0.7 + (i % 3) * 0.1) for i in range(6000)]
+    df = spark.createDataFrame(rows, "z double, y double, w double").repartition(5)
+    got = {(r.col_a, r.col_b): r.r for r in profiling.correlation_matrix(df, ["z", "y", "w"]).collect()}
+    assert got[("y", "z")] is None and got[("w", "z")] is None
+    assert got[("w", "y")] is not None
