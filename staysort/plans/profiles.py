@@ -403,22 +403,22 @@ LIMIT 5
 
 
 def alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the holdout log against the saved scores, and whether they align."""
-    held = tables.holdout(spark, data_dir)
-    scores = tables.ranker_scores(spark, data_dir)
-    pairs = held.select("srch_id", "prop_id").distinct()
-    held_counts = held.agg(F.count(F.lit(1)).alias("holdout_rows"))
-    pair_count = pairs.agg(F.count(F.lit(1)).alias("holdout_pairs"))
-    score_count = scores.agg(F.count(F.lit(1)).alias("score_rows"))
-    matched = (
-        pairs.join(scores.select("srch_id", "prop_id").distinct(), ["srch_id", "prop_id"], "inner")
-        .agg(F.count(F.lit(1)).alias("matched_pairs"))
-    )
-    row = held_counts.first()[0], pair_count.first()[0], score_count.first()[0], matched.first()[0]
-    out = spark.createDataFrame(
-        [row], "holdout_rows bigint, holdout_pairs bigint, score_rows bigint, matched_pairs bigint"
+    """Row counts of the holdout log against the saved scores, and whether they align.
+
+    Both sides are counted per (search, hotel) pair, joined once (full outer) and
+    summed in a single aggregate.
+    """
+    keys = ["srch_id", "prop_id"]
+    held = tables.holdout(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("_h"))
+    scores = tables.ranker_scores(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("_s"))
+    both = held.join(scores, keys, "full")
+    counts = both.agg(
+        F.coalesce(F.sum("_h"), F.lit(0)).cast("long").alias("holdout_rows"),
+        F.count("_h").alias("holdout_pairs"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("score_rows"),
+        F.count_if(F.col("_h").isNotNull() & F.col("_s").isNotNull()).alias("matched_pairs"),
     )
-    return out.withColumn(
+    return counts.withColumn(
         "aligned",
         (F.col("holdout_pairs") == F.col("score_rows")) & (F.col("score_rows") == F.col("matched_pairs")),
     )
