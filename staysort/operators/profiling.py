@@ -57,16 +57,11 @@ def position_counts(df: DataFrame) -> DataFrame:
 
 
 def list_length_distribution(df: DataFrame, query: str = "srch_id", item: str = "prop_id") -> DataFrame:
-    """How many searches show each number of distinct hotels."""
-    pairs = df.select(query, item).where(F.col(item).isNotNull()).distinct()
-    lengths = df.select(query).distinct().join(
-        pairs.groupBy(query).agg(F.count(F.lit(1)).alias("list_length")), query, "left"
-    )
-    return (
-        lengths.select(F.coalesce("list_length", F.lit(0)).cast("long").alias("list_length"))
-        .groupBy("list_length")
-        .agg(F.count(F.lit(1)).alias("searches"))
-    )
+    """How many searches show each number of distinct hotels (a missing hotel id does
+    not count; a search showing none has length 0)."""
+    pairs = df.select(query, item).distinct()
+    lengths = pairs.groupBy(query).agg(F.count(item).cast("long").alias("list_length"))
+    return lengths.groupBy("list_length").agg(F.count(F.lit(1)).alias("searches"))
 
 
 def monthly_search_profile(df: DataFrame) -> DataFrame:
