@@ -126,8 +126,11 @@ def r2_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_prediction(prepared_holdout: DataFrame, score: F.Column) -> DataFrame:
     """Rank each search's distinct hotels by a model score (a hotel logged twice in a
     search with different values keeps its best score)."""
+    # One shuffle by search serves both the per-pair maximum and the ranking window
+    # (a search holds a bounded list of hotels).
     per_pair = (
         prepared_holdout.select("srch_id", "prop_id", score.alias("prediction"))
+        .repartition("srch_id")
         .groupBy("srch_id", "prop_id")
         .agg(F.max("prediction").alias("prediction"))
     )
