@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from staysort.models.lambdamart import LambdaMARTParams
 from staysort.plans import jobs
 
 
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> None:
         (["--valid-out"], {"required": True}))
     add("train-rank", "fit the NDCG@5 ranker and write each search's ranked hotels",
         (["--lines"], {"required": True}), (["--holdout"], {"required": True}),
-        (["--output"], {"required": True}), (["--state"], {}))
+        (["--output"], {"required": True}), (["--state"], {}),
+        (["--max-trees"], {"type": int, "default": 2000}), (["--patience"], {"type": int, "default": 100}),
+        (["--learning-rate"], {"type": float, "default": 0.02}))
     add("rank-scores", "rank holdout hotels by saved scores",
         (["--scores"], {"required": True}), (["--holdout"], {"required": True}),
         (["--output"], {"required": True}))
@@ -70,7 +73,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "split-ranking":
         jobs.split_ranking_job(spark, args.input, args.train_out, args.valid_out)
     elif args.job == "train-rank":
-        jobs.train_and_rank_job(spark, args.lines, args.holdout, args.output, state_path=args.state)
+        params = LambdaMARTParams(
+            max_trees=args.max_trees, patience=args.patience, learning_rate=args.learning_rate
+        )
+        jobs.train_and_rank_job(spark, args.lines, args.holdout, args.output, params, state_path=args.state)
     elif args.job == "rank-scores":
         jobs.rank_scores_job(spark, args.scores, args.holdout, args.output)
     elif args.job == "write-scores":
