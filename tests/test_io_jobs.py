@@ -180,3 +180,17 @@ def test_train_and_rank_job_writes_ranked_csv(spark, data_root, scratch_dir):
     assert searches == sorted(searches)
     holdout = spark.read.parquet(f"{scratch_dir}/holdout").select("srch_id", "prop_id").distinct().count()
     assert len(lines) == len(set(lines)) == holdout
+
+
+def test_command_line_train_rank(spark, data_root, scratch_dir):
+    from staysort.__main__ import main
+
+    d = f"{data_root}/sf0.001"
+    main(["prepare-holdout", "--input", f"{d}/holdout_impressions.parquet", "--rates", f"{d}/hotel_rates.parquet",
+          "--output", f"{scratch_dir}/holdout"])
+    main(["train-rank", "--lines", f"{d}/ranking_lines.parquet", "--holdout", f"{scratch_dir}/holdout",
+          "--output", f"{scratch_dir}/ranked", "--state", f"{scratch_dir}/state.json", "--max-trees", "2",
+          "--patience", "2"])
+    ranked = spark.read.option("header", True).csv(f"{scratch_dir}/ranked")
+    assert ranked.columns == ["srch_id", "prop_id"]
+    assert ranked.count() == spark.read.parquet(f"{scratch_dir}/holdout").select("srch_id", "prop_id").distinct().count()
