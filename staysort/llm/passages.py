@@ -87,26 +87,30 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     joined by one space. A null text has no words. A document without a key counts as the last;
     documents with equal keys leave each other alone.
     """
+    old = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
+    # The text travels once, not within the row; its hash tells documents with equal keys apart.
     named = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*[c for c in old if c != text], F.lit(0)).alias("row"),
         F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-        F.xxhash64(text).alias("print"),
-        utf8(text).alias("words"),
+        F.hash(text).alias("print"),
+        F.col(text).alias("text"),
     )
     name = per_text(lambda data: (named_phrases(data, width),), "runs array<struct<phrase:bigint,first:int,last:int>>")
-    runs = named.select("doc", "print", name("words").alias("made")).select("doc", "print", F.explode("made.runs").alias("run"))
+    runs = named.select("doc", "print", name(utf8("text")).alias("made")).select("doc", "print", F.explode("made.runs").alias("run"))
     runs = stored(runs.select("doc", "print", "run.*"), "phrases")
     shared = runs.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
     ranges = runs.join(shared, "phrase").groupBy("doc", "print").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     windows = (
-        named.select("doc", "print", "words")
+        named.select("doc", "print", "text")
         .join(ranges.hint("shuffle_hash"), ["doc", "print"])
-        .select("doc", "print", F.explode(_candidate_windows(width)("words", "ranges")).alias("at"))
+        .select("doc", "print", F.explode(_candidate_windows(width)(utf8("text"), "ranges")).alias("at"))
         .select("doc", "print", "at.*")
     )
     windows = stored(windows, "windows")
     firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    again = windows.join(firsts.select("window", "first"), "window").where("doc > first")
+    # Written out, so that the join can split the rows of a window that very many documents share.
+    firsts = stored(firsts.select("window", "first"), "first_windows")
+    again = windows.join(firsts, "window").where("doc > first")
     places = again.groupBy("doc", "print").agg(F.collect_set("place").alias("places"))
 
     def remove(data: bytes, places: list[int] | None) -> tuple[int, int, str]:
@@ -120,6 +124,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept]).decode("utf-8", "replace")
 
     joined = named.join(places.hint("shuffle_hash"), ["doc", "print"], "left")
-    made = per_text(remove, "n_words long, n_removed long, kept_text string")("words", "places")
-    old = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
-    return joined.select("row", made.alias("made")).select(*old, "made.*")
+    made = per_text(remove, "n_words long, n_removed long, kept_text string")(utf8("text"), "places")
+    columns = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in old]
+    return joined.select("row", "text", made.alias("made")).select(*columns, "made.*")
