@@ -274,6 +274,10 @@ _CORR_STATS = T.StructType(
         T.StructField("m2_a", T.DoubleType()),
         T.StructField("m2_b", T.DoubleType()),
         T.StructField("c_ab", T.DoubleType()),
+        T.StructField("low_a", T.DoubleType()),
+        T.StructField("high_a", T.DoubleType()),
+        T.StructField("low_b", T.DoubleType()),
+        T.StructField("high_b", T.DoubleType()),
     ]
 )
 
@@ -293,52 +297,41 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ib = np.array([p[1] for p in pairs], dtype=np.int32)
     selected = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(names)])
 
+    # One value near the middle of each column, taken off everywhere: the products stay accurate
+    # even if a few rows hold absurd values.
+    middles = selected.agg(*[F.percentile_approx(F.nanvl(c, F.lit(None)), 0.5, 100).alias(c) for c in selected.columns])
+    shift = np.array([v or 0.0 for v in middles.first()])
+
     def _merge(acc, part):
-        """Chan et al.'s pairwise update of (n, means, centred second moments) matrices."""
+        """Chan et al.'s pairwise update of counts, means and centred second moments; the
+        smallest and largest values tell later whether a column is constant."""
         if acc is None:
             return part
-        n1, ma1, mb1, qa1, qb1, c1 = acc
-        n2, ma2, mb2, qa2, qb2, c2 = part
+        n1, ma1, mb1, qa1, qb1, c1, low1, high1 = acc
+        n2, ma2, mb2, qa2, qb2, c2, low2, high2 = part
         n = n1 + n2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            w = np.where(n > 0, n1 * n2 / np.where(n > 0, n, 1), 0.0)
-            da = ma2 - ma1
-            db = mb2 - mb1
-            frac = np.where(n > 0, n2 / np.where(n > 0, n, 1), 0.0)
+        w = n1 * n2 / np.maximum(n, 1)
+        frac = n2 / np.maximum(n, 1)
+        da, db = ma2 - ma1, mb2 - mb1
         return (
-            n,
-            ma1 + da * frac,
-            mb1 + db * frac,
-            qa1 + qa2 + da * da * w,
-            qb1 + qb2 + db * db * w,
-            c1 + c2 + da * db * w,
+            n, ma1 + da * frac, mb1 + db * frac, qa1 + qa2 + da * da * w, qb1 + qb2 + db * db * w,
+            c1 + c2 + da * db * w, np.minimum(low1, low2), np.maximum(high1, high2),
         )
 
-
     def _batch_moments(x: np.ndarray):
         """Pairwise-complete moments of one batch: entry [a, b] covers rows where a and b
-        are both present; means and squares of column a are over those rows. Each column
-        is shifted by one of its own values first, so the matrix products stay accurate
-        and a column that is constant over a pair's rows keeps an exact mean and no spread."""
+        are both present; the mean, squares and range of column a are over those rows."""
         m = ~np.isnan(x)
         mf = m.astype(np.float64)
-        counts = mf.sum(axis=0)
-        first = np.argmax(m, axis=0)
-        shift = np.where(counts > 0, x[first, np.arange(x.shape[1])], 0.0)
         x0 = np.where(m, x - shift, 0.0)
         n = mf.T @ mf
-        sums = x0.T @ mf  # [a, b]: sum of shifted a where b present
-        squares = (x0 * x0).T @ mf
-        cross = x0.T @ x0
-        safe = np.where(n > 0, n, 1.0)
-        mean_a = sums / safe
-        mean_b = sums.T / safe
-        qa = squares - n * mean_a * mean_a
-        # A column constant over the pair's rows leaves only rounding residue: make it 0.
-        qa = np.where(qa <= 1e-9 * squares, 0.0, qa)
-        cab = cross - n * mean_a * mean_b
-        cab = np.where((qa == 0) | (qa.T == 0), 0.0, cab)
-        return n, mean_a + shift[:, None], mean_b + shift[None, :], qa, qa.T, cab
+        safe = np.maximum(n, 1)
+        mean = x0.T @ mf / safe
+        squares = np.maximum((x0 * x0).T @ mf - n * mean * mean, 0.0)
+        products = x0.T @ x0 - n * mean * mean.T
+        low = np.array([np.where(m[:, [b]] & m, x, np.inf).min(axis=0) for b in range(x.shape[1])]).T
+        high = np.array([np.where(m[:, [b]] & m, x, -np.inf).max(axis=0) for b in range(x.shape[1])]).T
+        return n, mean, mean.T, squares, squares.T, products, low, high
 
     # The helpers are nested so that the task closure carries them by value.
     def moments(batches):
@@ -350,7 +343,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             acc = _merge(acc, _batch_moments(x))
         if acc is None:
             return
-        n, ma, mb, qa, qb, cab = acc
+        n, ma, mb, qa, qb, cab, low, high = acc
         yield pd.DataFrame(
             {
                 "a": ia,
@@ -361,6 +354,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 "m2_a": qa[ia, ib],
                 "m2_b": qb[ia, ib],
                 "c_ab": cab[ia, ib],
+                "low_a": low[ia, ib],
+                "high_a": high[ia, ib],
+                "low_b": low[ib, ia],
+                "high_b": high[ib, ia],
             }
         )
 
@@ -376,6 +373,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(
             F.max("tn").alias("n"),
+            ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("varies"),
             F.sum(F.col("m2_a") + F.col("n") * F.pow(F.col("mean_a") - F.col("tma"), 2)).alias("saa"),
             F.sum(F.col("m2_b") + F.col("n") * F.pow(F.col("mean_b") - F.col("tmb"), 2)).alias("sbb"),
             F.sum(
@@ -390,7 +388,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     raw = F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))
     r = F.when(
-        (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
+        F.col("varies") & (F.col("saa") > 0) & (F.col("sbb") > 0),
         F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)),
     )
     return grid.join(merged, ["a", "b"], "left").select(

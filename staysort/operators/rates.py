@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staysort.session import stored
+
 # Fills for a hotel without rates: the log-wide booking and click percentages.
 BOOKED_FILL = 1.92
 CLICKED_FILL = 2.74
@@ -60,7 +62,9 @@ def attach_rates_fitted(
     With `zero_is_missing` (the training recipe), a hotel never booked gets
     `booked_fill` and one never clicked `clicked_fill`; otherwise zeros are kept.
     """
-    rates = hotel_rates(df, key)
+    # Read back from storage, small rates are broadcast and the log is not shuffled; with large
+    # ones the rows of a hotel that is shown very often can be split over several tasks.
+    rates = stored(hotel_rates(df, key), "fitted_rates")
     out = df.join(rates, key, "left")
     if zero_is_missing:
         return out.withColumns(

@@ -25,9 +25,6 @@ from staysort.plans.prepare import (
 from staysort.plans.sql import HOLDOUT_NAN_FREE, IMPRESSIONS_NAN_FREE
 from staysort.schema import FEATURES, IMPRESSION_COLUMNS
 
-# Default number of searches per class when balancing by booking.
-BALANCE_SIZE = 30000
-
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training log imputed (statistics over all rows) and without price outliers."""
@@ -153,24 +150,13 @@ FROM c LEFT JOIN hotel_rates r USING (prop_id), m
 """
 
 
-def balance_size(df: DataFrame, n: int = BALANCE_SIZE) -> int:
-    """`n`, or the size of the smaller class of searches (one booking, none) if smaller.
-
-    Exact balancing fails when a class has fewer than n searches; a log smaller than
-    the default is balanced at the largest size both classes allow.
-    """
-    counts = (
-        search_bookings(df)
-        .groupBy("bookings")
-        .count()
-        .where(F.col("bookings").isin(0, 1))
-        .collect()
-    )
+def balance_size(df: DataFrame) -> int:
+    """The size of the smaller class of searches: those with one booking, those with none."""
+    counts = search_bookings(df).groupBy("bookings").count().where(F.col("bookings").isin(0, 1)).collect()
     sizes = {r["bookings"]: r["count"] for r in counts}
-    available = min(sizes.get(0, 0), sizes.get(1, 0))
-    if available == 0:
+    if not (sizes.get(0) and sizes.get(1)):
         raise NotEnoughRows("a class of searches is empty")
-    return min(n, available)
+    return min(sizes[0], sizes[1])
 
 
 def prepare_train_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:

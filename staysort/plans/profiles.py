@@ -454,37 +454,15 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-def approx_hotels_per_destination(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Exact row count and approximate distinct hotels per destination.
-
-    Distinct counts come from HyperLogLog++ (`approx_count_distinct`, fixed memory per
-    destination). Destinations whose estimate is small get an exact count instead, from
-    the distinct (destination, hotel) pairs of those destinations only.
+def approx_hotels_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and distinct hotels per destination.
+
+    Rows are counted per (destination, hotel) before the shuffle, then the pairs per
+    destination; both aggregates combine map-side, so a destination with very many rows or
+    hotels needs no more memory than others, and the count is exact at every size.
     """
-    df = tables.impressions(spark, data_dir)
-    approx = df.groupBy("srch_destination_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("prop_id", rsd).alias("approx_hotels"),
-    )
-    small = approx.where(F.col("approx_hotels") < exact_below).select("srch_destination_id")
-    exact = (
-        df.select("srch_destination_id", "prop_id")
-        .join(small, "srch_destination_id", "left_semi")
-        .where(F.col("prop_id").isNotNull())
-        .distinct()
-        .groupBy("srch_destination_id")
-        .agg(F.count(F.lit(1)).alias("exact_hotels"))
-    )
-    return approx.join(exact, "srch_destination_id", "left").select(
-        "srch_destination_id",
-        "n_rows",
-        F.when(F.col("approx_hotels") < exact_below, F.coalesce("exact_hotels", F.lit(0)))
-        .otherwise(F.col("approx_hotels"))
-        .cast("long")
-        .alias("hotels"),
-    )
+    pairs = tables.impressions(spark, data_dir).groupBy("srch_destination_id", "prop_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("srch_destination_id").agg(F.sum("n").alias("n_rows"), F.count("prop_id").alias("hotels"))
 
 
 def _corr_entry(a: str, b: str) -> str:
@@ -559,11 +537,9 @@ def site_price_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     ratio, and the price-to-nights correlation. Sites that show prices per stay rather
     than per night stand out with a ratio near the mean length of longer stays.
 
-    Outlier prices (above 50,000) are left out; one map-side combined aggregate by site.
+    Rows without a price are left out; one map-side combined aggregate by site.
     """
-    df = tables.impressions(spark, data_dir).where(
-        F.col("price_usd").isNotNull() & (F.col("price_usd") <= 50000)
-    )
+    df = tables.impressions(spark, data_dir).where(F.col("price_usd").isNotNull())
     one = F.col("srch_length_of_stay") == 1
     longer = F.col("srch_length_of_stay") > 1
     price = F.col("price_usd")
@@ -600,6 +576,6 @@ SELECT site_id, count(*)::BIGINT AS n_rows,
                  / avg(price_usd) FILTER (WHERE srch_length_of_stay = 1) END AS price_ratio,
        CASE WHEN var_pop(price_usd) > 0 AND var_pop(srch_length_of_stay) > 0
             THEN corr(price_usd, srch_length_of_stay) END AS price_nights_corr
-FROM ({IMPRESSIONS_NAN_FREE}) WHERE price_usd IS NOT NULL AND price_usd <= 50000
+FROM ({IMPRESSIONS_NAN_FREE}) WHERE price_usd IS NOT NULL
 GROUP BY site_id
 """

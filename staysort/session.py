@@ -47,3 +47,14 @@ def materialize(df: DataFrame) -> DataFrame:
     done = cached.checkpoint(eager=True)
     cached.unpersist()
     return done
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as Parquet to a fresh work folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read. Each later use reads only the
+    columns it needs, and Spark knows the table's size when it plans a join.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,14 +16,14 @@ from staysort.schema import FEATURES
 
 
 def _body(line: Column) -> Column:
-    return F.trim(F.substring_index(line, "#", 1))
+    return F.regexp_replace(F.substring_index(line, "#", 1), r"^\s+|\s+$", "")
 
 
 def parse_sparse(lines: DataFrame, line: str = "line") -> DataFrame:
     """qid, label and a map index -> value per non-empty line; comment-only lines vanish."""
     body = _body(F.col(line))
     tokens = F.split(body, r"\s+")
-    pairs = F.filter(F.slice(tokens, 2, 1 << 20), lambda t: t.contains(":") & ~t.startswith("qid:"))
+    pairs = F.filter(tokens, lambda t: t.contains(":") & ~t.startswith("qid:"))
     entries = F.transform(
         pairs,
         lambda t: F.struct(
@@ -35,8 +35,8 @@ def parse_sparse(lines: DataFrame, line: str = "line") -> DataFrame:
         lines.select(body.alias("_body"), tokens.alias("_tokens"), entries.alias("_entries"))
         .where(F.length("_body") > 0)
         .select(
-            F.regexp_extract("_body", r"qid:(-?\d+)", 1).cast("long").alias("qid"),
-            F.col("_tokens")[0].cast("double").alias("label"),
+            F.regexp_extract("_body", r"qid:(-?\d+)", 1).try_cast("long").alias("qid"),
+            F.col("_tokens")[0].try_cast("double").alias("label"),
             F.map_from_entries("_entries").alias("sparse"),
         )
     )
@@ -46,11 +46,14 @@ def densify(sparse: DataFrame, n_features: int, column: str = "sparse") -> DataF
     """Replace the index map by a dense array of `n_features` doubles (absent = 0).
 
     One lookup expression per index, all reading the map built by the previous
-    projection (a lambda over a sequence would rebuild the map for every index).
+    projection (a lambda over a sequence would rebuild the map for every index). An index above
+    `n_features` is an error.
     """
     m = F.col(column)
     dense = F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(1, n_features + 1)])
-    return sparse.withColumn("features", dense).drop(column)
+    beyond = F.array_max(F.map_keys(m)) > n_features
+    wrong = F.raise_error(F.lit(f"a line has a feature index above {n_features}"))
+    return sparse.withColumn("features", F.when(beyond, wrong).otherwise(dense)).drop(column)
 
 
 def parse_ranking_lines(lines: DataFrame, n_features: int | None = None, line: str = "line") -> DataFrame:
@@ -124,4 +127,4 @@ def write_ranking_lines(lines: DataFrame, path: str, partitions: int | None = No
 
 def qid_of(line: Column) -> Column:
     """The integer after `qid:`."""
-    return F.regexp_extract(line, r"qid:(-?\d+)", 1).cast("long")
+    return F.regexp_extract(line, r"qid:(-?\d+)", 1).try_cast("long")

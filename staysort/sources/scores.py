@@ -23,12 +23,8 @@ def score_lines(scores: DataFrame, order_by: list[str], score: str = "score") ->
 
 
 def write_score_file(lines: DataFrame, path: str) -> None:
-    """Write one text file whose line order is line_no.
-
-    The sort runs distributed (range partitions); only the final write is one task,
-    which streams the sorted partitions in order.
-    """
-    lines.orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(path)
+    """Write a folder of text files; read in the order of their names, the lines follow line_no."""
+    lines.orderBy("line_no").select("line").write.mode("overwrite").text(path)
 
 
 def read_score_file(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_ranked_csv(
@@ -47,38 +47,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a table, oldest first."""
+    jvm = spark._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(f"{path.rstrip('/')}/{status.getPath().getParent().getName()}" for status in found)
+
+
 def replace_table(df: DataFrame, path: str) -> str:
     """Write `df` as a new version under `path` and return its folder.
 
-    Readers open the version named in `path/_CURRENT`; the pointer file is written
-    after the data is complete, so a reader sees the old or the new table, never a
-    half-written one. Older versions stay until a retention job removes them.
+    Versions are numbered, and Spark marks one as complete by its last step. Readers open the
+    newest complete version, so at any moment, also after a crash, they see the old or the new
+    table. Older versions stay until a retention job removes them.
     """
-    spark = df.sparkSession
-    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    versions = _versions(df.sparkSession, path)
+    number = int(versions[-1].rpartition("/v-")[2].split("-")[0]) + 1 if versions else 1
+    version = f"{path.rstrip('/')}/v-{number:012d}-{uuid.uuid4().hex}"
     df.write.parquet(version)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_CURRENT")
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
     return version
 
 
-def current_table(spark, path: str) -> str | None:
+def current_table(spark: SparkSession, path: str) -> str | None:
     """The folder of the current version of a table written by `replace_table`."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_CURRENT")
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+    versions = _versions(spark, path)
+    return versions[-1] if versions else None

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staysort.session import materialize
 from staysort.sources.sinks import current_table, replace_table
 
 
@@ -28,13 +27,11 @@ def upsert(
 ) -> None:
     """Replace the rows of `keys` in the table at `path` by `updates`; keep the rest.
 
-    The merged table is checkpointed before it is written as a new version, so the
-    write never reads the files it replaces.
+    Each version has a folder of its own, so the write never touches the files it reads.
     """
     old = read_current(spark, path, schema)
     kept = old.join(updates.select(*keys), list(keys), "left_anti")
-    merged = materialize(kept.unionByName(updates.select(*old.columns)))
-    replace_table(merged, path)
+    replace_table(kept.unionByName(updates.select(*old.columns)), path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:

@@ -3,14 +3,11 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("search_impressions", "holdout_impressions", "hotel_rates", "ranker_scores", "ranking_lines")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -42,26 +39,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="staysort-run-")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.sql("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def normalise(rows, digits: int = 9):
-    import math
-
-    def norm(v):
-        if isinstance(v, float):
-            if math.isnan(v):
-                return "nan"
-            return round(v, digits)
-        if isinstance(v, (list, tuple)):
-            return tuple(norm(x) for x in v)
-        return v
-
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

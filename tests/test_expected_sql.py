@@ -3,7 +3,7 @@ tables and on the table copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from conftest import duck, normalise
+from support import duck, normalise
 from staysort.plans import datasets, evaluation, operators, preparation, profiles, streams
 
 CASES = {

@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, normalise
+from support import duck, normalise
 from staysort.operators import sampling
 from staysort.operators.ordinal import with_ordinal
 from staysort.plans import profiles, streams, tables
