@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staysort.llm.texts import folded_words, per_text, stored, utf8
+from staysort.llm.texts import folded_words, per_text, utf8
+from staysort.session import stored
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOUND = "n_words long, spans array<struct<start:int,stop:int>>, items array<string>"

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staysort.llm.texts import stored
-from staysort.session import work_dir
+from staysort.session import stored, work_dir
 
 FINGERPRINT_BITS = 44
 _MESSAGE = "part int, owner int, message binary, repeated binary"

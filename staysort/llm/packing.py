@@ -14,8 +14,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysort.llm.texts import per_text, stored, utf8
+from staysort.llm.texts import per_text, utf8
 from staysort.llm.token_counts import _byte_symbols
+from staysort.session import stored
 from staysort.operators.ordinal import with_ordinal
 
 #: The most distinct stretches of text a worker remembers; beyond it, it starts afresh.

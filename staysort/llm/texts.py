@@ -9,9 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-
-from staysort.session import work_dir
-
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _FOLD = bytes((b + 32 if 0x41 <= b <= 0x5A else b) if b in _WORD_BYTES else 0x20 for b in range(256))
 
@@ -50,14 +47,3 @@ def with_fields(df: DataFrame, made: Column) -> DataFrame:
     new = {name.lower() for name in nested.schema["made"].dataType.names}
     old = [F.col("row").getField(c).alias(c) for c in df.columns if c.lower() not in new]
     return nested.select(*old, "made.*")
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write `df` as Parquet to the session's shared work folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, and each later use reads only
-    the columns it needs.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
