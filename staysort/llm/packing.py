@@ -20,7 +20,7 @@ from staysort.session import stored
 from staysort.operators.ordinal import with_ordinal
 
 #: The most distinct stretches of text a worker remembers; beyond it, it starts afresh.
-REMEMBERED_STRETCHES = 500_000
+REMEMBERED_STRETCHES = 250_000
 #: A lone space between other characters always begins a token, so texts can be cut there.
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

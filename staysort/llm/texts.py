@@ -32,7 +32,8 @@ def per_text(compute: Callable[..., tuple], fields: str):
     kinds = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(*columns: pa.Array) -> pa.Array:
-        rows = [compute(*values) for values in zip(*(column.to_pylist() for column in columns), strict=True)]
+        # Row by row: the texts of a batch exist only once, in Arrow's memory.
+        rows = [compute(*(value.as_py() for value in values)) for values in zip(*columns, strict=True)]
         made = list(zip(*rows, strict=True)) or [()] * len(kinds)
         arrays = [pa.array(values, kind.type) for values, kind in zip(made, kinds, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=list(kinds))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staysort.llm.texts import per_text, utf8, with_fields
 
 #: The most distinct chunks a worker remembers; beyond it, it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 400_000
 
 
 def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:

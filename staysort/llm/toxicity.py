@@ -73,9 +73,9 @@ def train_toxicity(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
-            (np.append(np.unique(features(data)), DIMENSIONS), toxic)
+            (np.append(np.unique(features(data.as_py())), np.int32(DIMENSIONS)), toxic.as_py())
             for batch in batches
-            for data, toxic in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True)
+            for data, toxic in zip(batch["text"], batch["label"], strict=True)
         ]
         model, order = FtrlProximal(), np.random.default_rng(7)
         for _ in range(epochs):
