@@ -5,13 +5,20 @@ the texts themselves, so three steps narrow it down:
 
 1. Each window names one of its short phrases, the one with the smallest hash. Equal windows
    name the same phrase, and neighbouring windows mostly share theirs, so few phrases leave a
-   document. A phrase that two documents have marks the windows around it as candidates.
-2. Only candidate windows are exchanged, by hash, to find the first document of each.
-3. Documents get back the places of windows that began earlier elsewhere, and drop these words.
+   document. A phrase that two documents name is confirmed as recurring.
+2. Documents are dealt into shards. A shard compiles the recurring phrases that its own documents
+   name into an Aho-Corasick automaton and streams these documents through it. Windows that name
+   a phrase found there are candidates. An automaton is thus never larger than its shard's text,
+   and each document passes through one automaton only, however large the corpus is.
+3. Only candidate windows are exchanged, by hash, to find the first document of each. Documents
+   get back the places of windows that began earlier elsewhere, and drop these words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,7 +30,11 @@ from staysort.session import stored
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_PHRASE = 10
+#: A phrase has eight words: with one byte of each word's hash, it is a 64-bit number.
+_PHRASE = 8
+#: About as many phrases go into one automaton, which takes some 100 MB.
+PHRASES_PER_SHARD = 100_000
+_CANDIDATES_PER_BATCH = 200_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -44,40 +55,76 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def named_phrases(data: bytes, width: int) -> list[tuple[int, int, int]]:
-    """(phrase, first, last) for each run of windows that name the same phrase."""
-    words = _word_hashes(data)
-    if len(words) < width:
-        return []
-    least = window_hashes(words, min(_PHRASE, width))
-    reach, step = width - min(_PHRASE, width) + 1, 1
+def phrases(words: np.ndarray, size: int) -> np.ndarray:
+    """Every `size` consecutive words as a number: its bytes are the low bytes of their hashes."""
+    letters, count = words & np.uint64(0xFF), len(words) - size + 1
+    codes = np.zeros(count, np.uint64)
+    for k in range(size):
+        codes |= letters[k : k + count] << np.uint64(8 * k)
+    return codes
+
+
+def named_phrases(words: np.ndarray, width: int) -> np.ndarray:
+    """The phrase that each window of at least `width` words names."""
+    size = min(_PHRASE, width)
+    least = phrases(words, size) * np.uint64(_BASE)
+    reach, step = width - size + 1, 1
     while 2 * step <= reach:
         least, step = np.minimum(least[:-step], least[step:]), 2 * step
     if reach > step:
         least = np.minimum(least[: step - reach], least[reach - step :])
-    stops = np.append(np.flatnonzero(np.diff(least)), len(least) - 1)
-    starts = np.concatenate([[0], stops[:-1] + 1])
-    return list(zip(least[starts].view(np.int64).tolist(), starts.tolist(), stops.tolist(), strict=True))
-
-
-def _candidate_windows(width: int):
-    """An Arrow function of a text and its candidate ranges: (place, window) for each window."""
-
-    def find(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        places, hashes, ends = [], [], [0]
-        for data, spans in zip(texts.to_pylist(), ranges.to_pylist(), strict=True):
-            own = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-            places.append(own)
-            hashes.append(window_hashes(_word_hashes(data), width)[own])
-            ends.append(ends[-1] + len(own))
-        columns = [np.concatenate([np.zeros(0, np.int32), *places]), np.concatenate([np.zeros(0, np.uint64), *hashes])]
-        windows = pa.StructArray.from_arrays(
-            [pa.array(columns[0].astype(np.int32)), pa.array(columns[1].view(np.int64))], ["place", "window"]
-        )
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), windows)
-
-    find.__annotations__ = {"texts": pa.Array, "ranges": pa.Array, "return": pa.Array}
-    return F.arrow_udf(find, "array<struct<place:int,window:bigint>>").asNondeterministic()
+    return least * np.uint64(_INVERSE)
+
+
+def compile_phrases(codes: np.ndarray, size: int) -> ahocorasick.Automaton:
+    """An automaton over texts in which each word is one letter, the low byte of its hash."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    letters = codes.astype("<i8").tobytes().decode("latin-1")
+    for at in range(0, len(letters), 8):
+        automaton.add_word(letters[at : at + size])
+    automaton.make_automaton()
+    return automaton
+
+
+def candidate_windows(words: np.ndarray, automaton: ahocorasick.Automaton, width: int) -> np.ndarray:
+    """The places of windows that name a phrase of the automaton."""
+    size = min(_PHRASE, width)
+    letters = words.astype(np.uint8).tobytes().decode("latin-1")
+    ends = np.fromiter((end for end, _ in automaton.iter(letters)), np.int64)
+    if not len(ends):
+        return ends
+    return np.flatnonzero(np.isin(named_phrases(words, width), phrases(words, size)[ends - size + 1]))
+
+
+def _stream_shards(width: int):
+    """A function of batches in which a shard's phrases come right before its documents."""
+
+    def batch(found: list[tuple]) -> pa.RecordBatch:
+        docs, prints, places, hashes = zip(*found, strict=True)
+        sizes = [len(own) for own in places]
+        columns = [np.repeat(np.array(docs, np.int64), sizes), np.repeat(np.array(prints, np.int32), sizes)]
+        columns += [np.concatenate(places).astype(np.int32), np.concatenate(hashes).view(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "print", "place", "window"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compiled, automaton, found, waiting = None, None, [], 0
+        for rows in batches:
+            for shard, codes, doc, mark, text in zip(*rows.columns, strict=True):
+                if codes.is_valid:
+                    automaton = None  # the last one goes before the next is built
+                    compiled, automaton = shard, compile_phrases(codes.values.to_numpy(), min(_PHRASE, width))
+                elif shard == compiled and len(words := _word_hashes(text.as_py())) >= width:
+                    places = candidate_windows(words, automaton, width)
+                    if len(places):
+                        found.append((doc.as_py(), mark.as_py(), places, window_hashes(words, width)[places]))
+                        waiting += len(places)
+                if waiting > _CANDIDATES_PER_BATCH:
+                    yield batch(found)
+                    found, waiting = [], 0
+        if found:
+            yield batch(found)
+
+    return run
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
@@ -96,16 +143,26 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         F.hash(text).alias("print"),
         F.col(text).alias("text"),
     )
-    name = per_text(lambda data: (named_phrases(data, width),), "runs array<struct<phrase:bigint,first:int,last:int>>")
-    runs = named.select("doc", "print", name(utf8("text")).alias("made")).select("doc", "print", F.explode("made.runs").alias("run"))
-    runs = stored(runs.select("doc", "print", "run.*"), "phrases")
-    shared = runs.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
-    ranges = runs.join(shared, "phrase").groupBy("doc", "print").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+
+    def name(data: bytes) -> tuple[list[int]]:
+        words = _word_hashes(data)
+        return (np.unique(named_phrases(words, width)).view(np.int64).tolist() if len(words) >= width else [],)
+
+    named_by = named.select("doc", "print", per_text(name, "phrases array<bigint>")(utf8("text")).alias("made"))
+    named_by = stored(named_by.select("doc", "print", F.explode("made.phrases").alias("phrase")), "phrases")
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), named_by.count() // PHRASES_PER_SHARD)
+    shard = F.pmod(F.hash("doc", "print"), F.lit(shards)).alias("shard")
+    recurring = named_by.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
+    compiled = (
+        named_by.select("phrase", shard).distinct().join(recurring, "phrase")
+        .groupBy("shard").agg(F.collect_list("phrase").alias("phrases"))
+        .selectExpr("shard", "phrases", "null as doc", "null as print", "null as text")
+    )
+    streamed = compiled.union(named.select(shard, F.lit(None), "doc", "print", utf8("text")))
     windows = (
-        named.select("doc", "print", "text")
-        .join(ranges.hint("shuffle_hash"), ["doc", "print"])
-        .select("doc", "print", F.explode(_candidate_windows(width)(utf8("text"), "ranges")).alias("at"))
-        .select("doc", "print", "at.*")
+        streamed.repartition("shard")
+        .sortWithinPartitions("shard", F.col("phrases").isNull())
+        .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long")
     )
     windows = stored(windows, "windows")
     firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
