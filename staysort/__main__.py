@@ -24,6 +24,10 @@ def main(argv: list[str] | None = None) -> None:
     add("prepare-train", "clean, derive features and labels, write the training table",
         (["--input"], {"required": True}), (["--output"], {"required": True}),
         (["--state-out"], {}), (["--balance"], {"type": int}))
+    add("prepare-baseline", "balance searches and write the baseline table",
+        (["--input"], {"required": True}), (["--output"], {"required": True}), (["--balance"], {"type": int}))
+    add("rank-linear", "fit the elastic net and write each search's ranked hotels",
+        (["--train"], {"required": True}), (["--holdout"], {"required": True}), (["--output"], {"required": True}))
     add("prepare-holdout", "prepare the holdout log with stored hotel rates",
         (["--input"], {"required": True}), (["--rates"], {"required": True}),
         (["--output"], {"required": True}), (["--state"], {}))
@@ -58,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"staysort-{args.job}").getOrCreate()
     if args.job == "prepare-train":
         jobs.prepare_train_job(spark, args.input, args.output, args.state_out, args.balance)
+    elif args.job == "prepare-baseline":
+        jobs.prepare_baseline_job(spark, args.input, args.output, args.balance)
+    elif args.job == "rank-linear":
+        jobs.rank_elastic_net_job(spark, args.train, args.holdout, args.output)
     elif args.job == "prepare-holdout":
         jobs.prepare_holdout_job(spark, args.input, args.rates, args.output, args.state)
     elif args.job == "store-rates":

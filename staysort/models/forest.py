@@ -15,7 +15,7 @@ MAX_DEPTH = 8
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "vector") -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(df)
+    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
 def fit_forest(

@@ -9,6 +9,7 @@ first n are taken. Same input, seed and n give the same choice on any cluster.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,24 +82,55 @@ def balance_searches(
     return df.join(chosen, query, "left_semi")
 
 
+def mark_drawn(df: DataFrame, size: Callable[[int], int], seed: int, name: str = "drawn") -> DataFrame:
+    """Add the boolean `name`: true for exactly size(number of rows) rows, drawn from `seed`.
+
+    The rows with the smallest seeded hashes are drawn. Counts per hash range (at most
+    65,536) tell in which range the border lies; only the hashes of that range are put in
+    order to find it, and all rows are then labelled where they are. Should copies of one
+    row lie across the border, these copies alone are numbered. Reads `df` three times.
+    """
+    keys = [seeded_hash(seed, *df.columns), seeded_hash(seed ^ 0x5DEECE66D, *df.columns)]
+    hashed = df.select("*", F.struct(keys[0].alias("first"), keys[1].alias("second")).alias("_draw"))
+    place = F.shiftright("_draw.first", 48)
+    counts = {r["place"]: r["count"] for r in hashed.groupBy(place.alias("place")).count().collect()}
+    total = sum(counts.values())
+    left = size(total)
+    if left > total:
+        raise NotEnoughRows(f"asked for {left} rows, only {total} available")
+    if left == total:
+        return df.withColumn(name, F.lit(True))
+    for border in sorted(counts):
+        if left < counts[border]:
+            break
+        left -= counts[border]
+    ordered = with_ordinal(hashed.where(place == border).select("_draw"), ["_draw"], name="_place")
+    cut = ordered.where(F.col("_place") == left).first()["_draw"]
+    cut = F.struct(F.lit(cut["first"]).alias("first"), F.lit(cut["second"]).alias("second"))
+    copies = ordered.where((F.col("_draw") == cut) & (F.col("_place") < left)).count()
+    if not copies:
+        return hashed.withColumn(name, F.col("_draw") < cut).drop("_draw")
+    across = with_ordinal(hashed.where(F.col("_draw") == cut), ["_draw"], name="_place")
+    return (
+        hashed.where(F.col("_draw") != cut).withColumn(name, F.col("_draw") < cut).drop("_draw")
+        .unionByName(across.withColumn(name, F.col("_place") < copies).drop("_draw", "_place"))
+    )
+
+
 def balance_rows(df: DataFrame, seed: int = 123) -> DataFrame:
     """All booked rows plus as many unbooked rows, drawn from `seed` without replacement."""
     booked = df.where(F.col("booking_bool") == 1)
     m = booked.count()
-    others = df.where(F.col("booking_bool") == 0)
-    drawn = take_exact(others, m, seed, list(df.columns))
-    return booked.unionByName(drawn)
+    drawn = mark_drawn(df.where(F.col("booking_bool") == 0), lambda total: m, seed, "_drawn")
+    return booked.unionByName(drawn.where("_drawn").drop("_drawn"))
 
 
 def split_rows(
     df: DataFrame, test_fraction: float = 0.33, seed: int = 13, side: str = "side"
 ) -> DataFrame:
     """Add `side`: exactly ceil(test_fraction * n) rows are 'test', the rest 'train'."""
-    numbered, n = ordinal_and_count(df, draw_order(seed, list(df.columns)), name="_split")
-    k = math.ceil(test_fraction * n)
-    return numbered.withColumn(
-        side, F.when(F.col("_split") < k, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_split")
+    marked = mark_drawn(df, lambda total: math.ceil(test_fraction * total), seed, "_test")
+    return marked.withColumn(side, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
 
 
 def every_ninth(ordinal: Column, step: int = 9) -> Column:

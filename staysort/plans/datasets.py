@@ -11,6 +11,7 @@ from staysort.operators.ranking import rank_within_search
 from staysort.plans import tables
 from staysort.plans.preparation import balance_size, prepare_holdout_table, prepare_train_table
 from staysort.plans.sql import nan_to_null
+from staysort.session import stored
 from staysort.sources import ranking_text, scores
 
 
@@ -35,7 +36,7 @@ def balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared training rows with side test (exactly ceil(0.33 n), seed 13) or train."""
-    return sampling.split_rows(prepare_train_table(spark, data_dir), 0.33, 13)
+    return sampling.split_rows(stored(prepare_train_table(spark, data_dir), "prepared"), 0.33, 13)
 
 
 def split_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from staysort.models import lambdamart
 from staysort.models.lambdamart import LambdaMARTParams
+from staysort.models.linear import gram_statistics, prediction, solve_elastic_net
 from staysort.operators.cleaning import CleaningState, fit_cleaning
 from staysort.operators.profiling import non_finite_cells
 from staysort.operators.quality import dedupe, split_valid
 from staysort.operators.rates import hotel_rates, refresh_rates
-from staysort.operators.sampling import split_searches
+from staysort.operators.ordinal import with_ordinal
+from staysort.operators.sampling import balance_searches, split_searches
 from staysort.plans.datasets import saved_score_ranking, score_coverage, split_lines
-from staysort.plans.modeling import rank_by_prediction
-from staysort.plans.prepare import prepare_holdout, prepare_train, prepare_train_balanced
+from staysort.plans.modeling import ALPHA, L1_RATIO, rank_by_prediction
+from staysort.plans.preparation import balance_size
+from staysort.plans.prepare import prepare_baseline, prepare_holdout, prepare_train
 from staysort.schema import FEATURES
 from staysort.session import materialize, work_dir
 from staysort.sources import ranking_text, scores, sinks
@@ -40,6 +43,10 @@ class NotFinite(ValueError):
     """The prepared features hold a missing or infinite value."""
 
 
+class NotBetterThanRandom(ValueError):
+    """The ranker orders validation searches no better than chance."""
+
+
 class NotAligned(ValueError):
     """Scores and holdout rows do not pair up one to one."""
 
@@ -69,17 +76,31 @@ def prepare_train_job(
     """Prepare the training log and write it as Parquet; optionally store the fitted state."""
     raw = _log_table(spark, source)
     if balance:
-        prepared = prepare_train_balanced(raw, balance)
-        state = None
-    else:
-        state = fit_cleaning(raw)
-        prepared = prepare_train(raw, state)
-    sinks.write_table(prepared, output)
-    if state and state_out:
+        raw = balance_searches(raw, balance)
+    state = fit_cleaning(raw)
+    sinks.write_table(prepare_train(raw, state), output)
+    if state_out:
         spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(state_out)
     return state
 
 
+def prepare_baseline_job(spark: SparkSession, source: str, output: str, balance: int | None = None) -> None:
+    """Write the baseline table: balanced searches (`balance` of each class, or all of the
+    smaller class), constant fills and fewer features."""
+    raw = _log_table(spark, source)
+    sinks.write_table(prepare_baseline(raw, balance or balance_size(raw)), output)
+
+
+def rank_elastic_net_job(spark: SparkSession, prepared_path: str, prepared_holdout_path: str, output: str) -> None:
+    """Fit the elastic net on a prepared training table and write each holdout search's
+    hotels, best first, as srch_id,prop_id CSV."""
+    train, holdout = spark.read.parquet(prepared_path), spark.read.parquet(prepared_holdout_path)
+    require_finite(train, "score")
+    require_finite(holdout, None)
+    beta, intercept = solve_elastic_net(gram_statistics(train, FEATURES, "score"), ALPHA, L1_RATIO)
+    sinks.write_ranked_csv(rank_by_prediction(holdout, prediction(beta, intercept, FEATURES)), output)
+
+
 def load_state(spark: SparkSession, path: str) -> CleaningState:
     return CleaningState.from_json(spark.read.text(path).first()[0])
 
@@ -126,13 +147,17 @@ def dedupe_job(spark: SparkSession, source: str, output: str) -> None:
 
 
 def export_ranking_job(spark: SparkSession, prepared_path: str, output: str, holdout: bool = False) -> None:
-    """Write a prepared table as ranking-dataset text (holdout: label 0, and the prop_id of
-    each line beside it as Parquet in `output`_keys)."""
+    """Write a prepared table as ranking-dataset text (holdout: label 0, and beside it
+    as Parquet in `output`_keys the number, qid and prop_id of each line, from 0, so that scores
+    that come back line by line can be attached)."""
     prepared = spark.read.parquet(prepared_path)
     lines = ranking_text.ranking_lines(prepared, None if holdout else "score", keep=["prop_id"])
-    ranking_text.write_ranking_lines(lines, output)
-    if holdout:
-        sinks.write_table(lines.select("qid", "prop_id", "line"), output.rstrip("/") + "_keys")
+    if not holdout:
+        ranking_text.write_ranking_lines(lines, output)
+        return
+    numbered = with_ordinal(lines, ["qid", "prop_id", "line"], name="line_number")
+    ranking_text.write_ranking_lines(numbered, output, order=["line_number"])
+    sinks.write_table(numbered.select("line_number", "qid", "prop_id"), output.rstrip("/") + "_keys")
 
 
 def split_ranking_job(spark: SparkSession, source: str, train_out: str, valid_out: str) -> None:
@@ -152,17 +177,30 @@ def train_and_rank_job(
 ) -> lambdamart.FitState:
     """Fit the ranker on ranking-dataset lines, rank the prepared holdout, write the CSV.
 
-    Logs trees fitted, validation NDCG@5 per round and feature importances.
+    A state saved for other lines or parameters is not used. Logs trees fitted, validation NDCG@5 per round and feature importances.
     """
     parsed = ranking_text.parse_ranking_lines(_read_lines(spark, lines_path), len(FEATURES))
     sided = materialize(split_searches(parsed, query="qid"))
+    wrong = F.exists("features", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    seen = sided.agg(
+        F.count_if(wrong).alias("wrong"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("qid", "label", "features").cast("decimal(38,0)")).alias("hash"),
+    ).first()
+    if seen["wrong"]:
+        raise NotFinite(f"{seen['wrong']} ranking lines hold a missing or infinite feature")
     state = lambdamart.fit(
         sided.where(F.col("side") == "train").drop("side"),
         sided.where(F.col("side") == "validation").drop("side"),
         params,
         state_path or work_dir(spark, "lambdamart") + "/state.json",
         log=lambda r, v: log.info("round %d validation NDCG@%d %.6f", r, params.k, v),
+        source=f"{seen['n']} rows, hash {seen['hash']}",
     )
+    valid = lambdamart.prepare_rows(sided.where(F.col("side") == "validation"), params.k, with_vector=False)
+    chance = lambdamart.random_ndcg(valid, params.k)
+    if max(state.history) <= chance:
+        raise NotBetterThanRandom(f"validation NDCG {max(state.history):.6f}, a random order has {chance:.6f}")
     ens = lambdamart.kept_ensemble(state)
     log.info("trees fitted %d, kept %d", len(state.history), len(ens.trees))
     for name, share in zip(FEATURES, lambdamart.importances(ens, len(FEATURES))):

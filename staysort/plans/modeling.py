@@ -26,7 +26,7 @@ from staysort.plans import tables
 from staysort.plans.prepare import add_row_features, prepare_train
 from staysort.plans.preparation import prepare_holdout_table, prepare_train_table
 from staysort.schema import FEATURES
-from staysort.session import materialize
+from staysort.session import materialize, stored
 
 # Penalty of the elastic net and its share of L1.
 ALPHA = 1e-5
@@ -40,7 +40,7 @@ SPLIT_SEED = 13
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepare_train_table(spark, data_dir)
+    prepared = stored(prepare_train_table(spark, data_dir), "prepared")
     return split_rows(prepared, TEST_FRACTION, SPLIT_SEED)
 
 

@@ -109,8 +109,11 @@ def ranking_lines(
     )
 
 
-def write_ranking_lines(lines: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the lines as text files, each query's lines together and queries ascending.
+def write_ranking_lines(
+    lines: DataFrame, path: str, partitions: int | None = None, order: Sequence[str] = ()
+) -> None:
+    """Write the lines as text files, each query's lines together and queries ascending,
+    the lines of a query by the `order` columns.
 
     A range partitioning on qid keeps every query inside one file and orders the part
     files, so the folder read in file-name order is sorted by qid.
@@ -118,7 +121,7 @@ def write_ranking_lines(lines: DataFrame, path: str, partitions: int | None = No
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.repartitionByRange(n, "qid")
-        .sortWithinPartitions("qid")
+        .sortWithinPartitions("qid", *order)
         .select("line")
         .write.mode("overwrite")
         .text(path)

@@ -15,12 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staysort.functions.columns import nan_to_null
 from staysort.schema import IMPRESSIONS_SCHEMA, double_columns
-from staysort.session import materialize
 from staysort.streaming.tables import (
     has_files,
-    overwrite_partitions,
     read_current,
-    read_partitions,
     upsert,
 )
 
@@ -28,7 +25,7 @@ HOTEL_TABLE_SCHEMA = (
     "prop_id bigint, impressions bigint, bookings bigint, clicks bigint, "
     "booked_percentage double, clicked_percentage double"
 )
-DAY_SEARCH_SCHEMA = "srch_id bigint, n_rows bigint, clicks bigint, bookings bigint, day date"
+DAY_SEARCH_SCHEMA = "srch_id bigint, n_rows bigint, clicks bigint, bookings bigint, batch bigint, day date"
 DAY_TABLE_SCHEMA = "searches bigint, n_rows bigint, clicks bigint, bookings bigint, day date"
 
 # Rows may arrive this long after rows with later search times and still count.
@@ -118,8 +115,9 @@ def start_daily_activity(
 
     Rows are counted per (day window, search) in event-time windows with a watermark
     of `lateness`, so state for a day is dropped only once no row can still arrive
-    for it. Each batch rewrites the touched days' per-search rows and day totals
-    (dynamic partition overwrite by day), which makes a replayed batch harmless.
+    for it. Each batch appends its searches' new totals; readers take the newest total
+    of each search. Nothing written before is touched, so a batch that stops half-way or
+    is replayed loses and doubles nothing.
     """
     log = read_log_stream(spark, source, files_per_batch)
     per_search = (
@@ -132,28 +130,13 @@ def start_daily_activity(
             F.count_if(F.col("booking_bool") == 1).alias("bookings"),
         )
     )
-    searches_path = f"{table}/by_search"
-    days_path = f"{table}/by_day"
-    finished_path = f"{table}/finished_days"
     lateness_days = int(lateness.split()[0]) if lateness.split()[-1].startswith("day") else 0
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        updates = materialize(batch.select("srch_id", "n_rows", "clicks", "bookings", "day"))
-        old = read_partitions(s, searches_path, "day", updates, DAY_SEARCH_SCHEMA)
-        merged = materialize(
-            old.join(updates.select("day", "srch_id"), ["day", "srch_id"], "left_anti").unionByName(updates)
-        )
-        overwrite_partitions(merged, searches_path, "day")
-        days = merged.groupBy("day").agg(
-            F.count(F.lit(1)).alias("searches"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("clicks").alias("clicks"),
-            F.sum("bookings").alias("bookings"),
-        )
-        overwrite_partitions(days, days_path, "day")
+        updates = batch.select("srch_id", "n_rows", "clicks", "bookings", F.lit(batch_id).cast("long").alias("batch"), "day")
+        updates.write.mode("append").partitionBy("day").parquet(f"{table}/by_search")
         if lateness_days:
-            _append_finished_days(s, days_path, finished_path, lateness_days)
+            _append_finished_days(batch.sparkSession, table, lateness_days)
 
     writer = (
         per_search.writeStream.outputMode("update")
@@ -163,18 +146,37 @@ def start_daily_activity(
     return _run(writer, available_now)
 
 
-def _append_finished_days(spark: SparkSession, days_path: str, finished_path: str, lateness_days: int) -> None:
+def _searches_by_day(spark: SparkSession, table: str) -> DataFrame:
+    """Every total that a batch has written, by day and search."""
+    return spark.read.schema(DAY_SEARCH_SCHEMA).parquet(f"{table}/by_search")
+
+
+def _day_totals(searches: DataFrame) -> DataFrame:
+    """Totals per day over the newest row of each search."""
+    newest = searches.groupBy("day", "srch_id").agg(
+        F.max_by(F.struct("n_rows", "clicks", "bookings"), "batch").alias("last")
+    )
+    return newest.groupBy("day").agg(
+        F.count(F.lit(1)).alias("searches"),
+        *[F.sum(f"last.{c}").alias(c) for c in ("n_rows", "clicks", "bookings")],
+    )
+
+
+def _append_finished_days(spark: SparkSession, table: str, lateness_days: int) -> None:
     """Append days that can no longer change (a full lateness period after the newest
-    day seen) to the finished-days table, each day once even if a batch is replayed."""
-    days = spark.read.schema(DAY_TABLE_SCHEMA).parquet(days_path)
-    newest = days.agg(F.max("day")).first()[0]
+    day seen) to the finished-days table, each day once even if a batch is replayed.
+
+    Days close in order, so only those after the last finished one are read."""
+    searches = _searches_by_day(spark, table)
+    newest = searches.agg(F.max("day")).first()[0]
     if newest is None:
         return
-    closed = days.where(F.date_add(F.col("day"), lateness_days + 1) <= F.lit(newest))
-    if has_files(spark, finished_path):
-        done = spark.read.schema(DAY_TABLE_SCHEMA).parquet(finished_path).select("day")
-        closed = closed.join(done, "day", "left_anti")
-    closed.write.mode("append").parquet(finished_path)
+    closed = searches.where(F.col("day") <= newest - datetime.timedelta(days=lateness_days + 1))
+    if has_files(spark, f"{table}/finished_days"):
+        last = finished_days_table(spark, table).agg(F.max("day")).first()[0]
+        if last is not None:
+            closed = closed.where(F.col("day") > last)
+    _day_totals(closed).coalesce(1).write.mode("append").parquet(f"{table}/finished_days")
 
 
 def finished_days_table(spark: SparkSession, table: str) -> DataFrame:
@@ -183,8 +185,8 @@ def finished_days_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def daily_activity_table(spark: SparkSession, table: str) -> DataFrame:
-    if has_files(spark, f"{table}/by_day"):
-        days = spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{table}/by_day")
+    if has_files(spark, f"{table}/by_search"):
+        days = _day_totals(_searches_by_day(spark, table))
     else:
         days = spark.createDataFrame([], DAY_TABLE_SCHEMA)
     return days.select("day", "searches", "n_rows", "clicks", "bookings")

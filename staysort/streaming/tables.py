@@ -34,24 +34,6 @@ def upsert(
     replace_table(kept.unionByName(updates.select(*old.columns)), path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Rewrite only the partitions present in `df` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-def read_partitions(spark: SparkSession, path: str, partition: str, values: DataFrame, schema: str) -> DataFrame:
-    """Rows of the partitioned table at `path` whose partition value is in `values`."""
-    if not has_files(spark, path):
-        return spark.createDataFrame([], schema)
-    table = spark.read.schema(schema).parquet(path)
-    return table.join(values.select(partition).distinct(), partition, "left_semi")
-
-
 def has_files(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -163,7 +163,7 @@ def test_command_line_writes_rates_csv(spark, data_root, scratch_dir):
 def test_train_and_rank_job_writes_ranked_csv(spark, data_root, scratch_dir):
     from staysort.models.lambdamart import LambdaMARTParams
 
-    d = f"{data_root}/sf0.001"
+    d = f"{data_root}/sf0.01"
     jobs.prepare_holdout_job(spark, f"{d}/holdout_impressions.parquet", f"{d}/hotel_rates.parquet", f"{scratch_dir}/holdout")
     params = LambdaMARTParams(max_trees=3, patience=3, checkpoint_every=1, min_leaf=8)
     state = jobs.train_and_rank_job(
@@ -185,7 +185,7 @@ def test_train_and_rank_job_writes_ranked_csv(spark, data_root, scratch_dir):
 def test_command_line_train_rank(spark, data_root, scratch_dir):
     from staysort.__main__ import main
 
-    d = f"{data_root}/sf0.001"
+    d = f"{data_root}/sf0.01"
     main(["prepare-holdout", "--input", f"{d}/holdout_impressions.parquet", "--rates", f"{d}/hotel_rates.parquet",
           "--output", f"{scratch_dir}/holdout"])
     main(["train-rank", "--lines", f"{d}/ranking_lines.parquet", "--holdout", f"{scratch_dir}/holdout",
@@ -194,3 +194,36 @@ def test_command_line_train_rank(spark, data_root, scratch_dir):
     ranked = spark.read.option("header", True).csv(f"{scratch_dir}/ranked")
     assert ranked.columns == ["srch_id", "prop_id"]
     assert ranked.count() == spark.read.parquet(f"{scratch_dir}/holdout").select("srch_id", "prop_id").distinct().count()
+
+
+def test_linear_ranking_baseline_and_numbered_lines(spark, data_root, scratch_dir):
+    d = f"{data_root}/sf0.001"
+    log = f"{d}/search_impressions.parquet"
+    jobs.prepare_train_job(spark, log, f"{scratch_dir}/train")
+    jobs.prepare_holdout_job(spark, f"{d}/holdout_impressions.parquet", f"{d}/hotel_rates.parquet", f"{scratch_dir}/holdout")
+    jobs.rank_elastic_net_job(spark, f"{scratch_dir}/train", f"{scratch_dir}/holdout", f"{scratch_dir}/linear")
+    holdout = spark.read.parquet(f"{scratch_dir}/holdout")
+    ranked = spark.read.option("header", True).csv(f"{scratch_dir}/linear")
+    assert ranked.columns == ["srch_id", "prop_id"]
+    assert ranked.count() == holdout.select("srch_id", "prop_id").distinct().count()
+
+    jobs.prepare_baseline_job(spark, log, f"{scratch_dir}/baseline", 5)
+    assert spark.read.parquet(f"{scratch_dir}/baseline").select("srch_id").distinct().count() == 10
+
+    jobs.export_ranking_job(spark, f"{scratch_dir}/holdout", f"{scratch_dir}/lines", holdout=True)
+    lines = [x for path in sorted(glob.glob(f"{scratch_dir}/lines/part-*")) for x in open(path).read().splitlines()]
+    keys = spark.read.parquet(f"{scratch_dir}/lines_keys").orderBy("line_number").collect()
+    assert [k.line_number for k in keys] == list(range(len(lines)))
+    assert all(f" qid:{k.qid} " in line + " " for k, line in zip(keys, lines, strict=True))
+
+
+def test_saved_ranker_is_not_reused_for_other_lines(spark, scratch_dir):
+    from staysort.models import lambdamart
+
+    rows = [(q, float(i == q % 3), [float(i == q % 3), 1.0]) for q in range(40) for i in range(4)]
+    data = spark.createDataFrame(rows, "qid long, label double, features array<double>")
+    params = lambdamart.LambdaMARTParams(max_trees=1, patience=1, min_leaf=2)
+    path = f"{scratch_dir}/state.json"
+    first = lambdamart.fit(data, data, params, path, source="one")
+    assert lambdamart.fit(data, data, params, path, source="one") == first
+    assert lambdamart.fit(data.where("qid < 20"), data, params, path, source="two").source == "two"

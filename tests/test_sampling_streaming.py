@@ -63,6 +63,14 @@ def test_row_split_sizes_and_disjointness(spark, data_root):
     assert normalise(split.where("side='test'").collect()) == normalise(again.where("side='test'").collect())
 
 
+@pytest.mark.parametrize("fraction", [0.0, 0.33, 0.5, 1.0])
+def test_row_split_is_exact_among_copies(spark, fraction):
+    df = spark.range(300).select((F.greatest(F.col("id"), F.lit(200)) - 200).alias("value")).repartition(7)
+    split = sampling.split_rows(df, fraction, 13)
+    assert split.where("side = 'test'").count() == math.ceil(fraction * 300)
+    assert split.count() == 300 and split.where("value = 0").count() == 201
+
+
 def _copy_parts(spark, data_dir, folder, parts):
     """Write the log as several Parquet files in search-time order: file i holds the
     i-th stretch of time, so rows arrive at most a few days after later-dated ones."""
