@@ -82,7 +82,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.split_ranking_job(spark, args.input, args.train_out, args.valid_out)
     elif args.job == "train-rank":
         params = LambdaMARTParams(
-            max_trees=args.max_trees, patience=args.patience, learning_rate=args.learning_rate
+            max_trees=args.max_trees,
+            patience=args.patience,
+            learning_rate=args.learning_rate,
+            max_leaves=args.max_leaves,
         )
         jobs.train_and_rank_job(spark, args.lines, args.holdout, args.output, params, state_path=args.state)
     elif args.job == "rank-scores":

@@ -197,8 +197,7 @@ def train_and_rank_job(
         log=lambda r, v: log.info("round %d validation NDCG@%d %.6f", r, params.k, v),
         source=f"{seen['n']} rows, hash {seen['hash']}",
     )
-    valid = lambdamart.prepare_rows(sided.where(F.col("side") == "validation"), params.k, with_vector=False)
-    chance = lambdamart.random_ndcg(valid, params.k)
+    chance = lambdamart.random_ndcg(sided.where(F.col("side") == "validation"), params.k)
     if max(state.history) <= chance:
         raise NotBetterThanRandom(f"validation NDCG {max(state.history):.6f}, a random order has {chance:.6f}")
     ens = lambdamart.kept_ensemble(state)

@@ -32,3 +32,7 @@ def ranker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ranking_lines(spark, table_path(data_dir, "ranking_lines"))
+
+
+def holdout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "holdout_outcomes"))

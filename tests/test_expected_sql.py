@@ -4,7 +4,7 @@ tables and on the table copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from support import duck, normalise
-from staysort.plans import datasets, evaluation, operators, preparation, profiles, streams
+from staysort.plans import context, datasets, evaluation, operators, preparation, profiles, streams
 
 CASES = {
     "quarantine_bad_impressions": (profiles.quarantine_bad_impressions, profiles.QUARANTINE_SQL),
@@ -74,6 +74,10 @@ CASES = {
     "keep_searches": (operators.keep_searches, operators.KEEP_SEARCHES_SQL),
     "union_all": (operators.union_all, operators.UNION_ALL_SQL),
     "rank_within_search": (operators.rank_within_search, operators.RANK_WITHIN_SEARCH_SQL),
+    "list_relative_features": (context.list_relative_features, context.LIST_RELATIVE_FEATURES_SQL),
+    "hotel_rates_as_of_search": (context.hotel_rates_as_of_search, context.HOTEL_RATES_AS_OF_SEARCH_SQL),
+    "position_adjusted_hotel_rates": (context.position_adjusted_hotel_rates, context.POSITION_ADJUSTED_HOTEL_RATES_SQL),
+    "feature_skew": (context.feature_skew, context.FEATURE_SKEW_SQL),
     "add_features": (operators.add_features, operators.ADD_FEATURES_SQL),
 }
 

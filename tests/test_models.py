@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staysort.models import lambdamart as L
 from staysort.models.linear import gram_statistics, objective, solve_elastic_net
+from staysort.operators.metrics import search_ndcg
 from staysort.plans import modeling, ranker
 from staysort.plans.preparation import prepare_train_table
 from staysort.schema import FEATURES
@@ -104,30 +105,21 @@ def brute_force_lambdas(queries, k=5):
     return out
 
 
-def test_lambdas_match_brute_force(spark):
+def test_gradients_match_brute_force():
     rng = np.random.default_rng(3)
-    rows = []
-    rid = 0
-    for q in range(12):
-        n = int(rng.integers(1, 14))
-        for _ in range(n):
-            rows.append((rid, q, float(rng.choice([0, 0, 0, 1, 5])), float(np.round(rng.normal(), 1))))
-            rid += 1
     queries = {}
-    for r in rows:
-        queries.setdefault(r[1], []).append((r[0], r[1], r[2], r[3]))
-    df = spark.createDataFrame(
-        [(q, float(lbl), [0.0], s, i) for i, q, lbl, s in rows], "qid long, label double, features array<double>, s double, rid long"
-    )
-    staged = L._with_query_stats(df, 5).withColumn("fvec", F.lit(None)).select(
-        "qid", "rid", "label", "gain", "idcg", "features", "s"
-    )
-    got = {r.rid: (r.lam, r.w) for r in L.lambdas(staged, 5).collect()}
+    for q in range(12):
+        for _ in range(int(rng.integers(1, 14))):
+            row = (sum(map(len, queries.values())), q, float(rng.choice([0, 0, 0, 1, 5])), float(np.round(rng.normal(), 1)))
+            queries.setdefault(q, []).append(row)
+    rows = [r for q in queries.values() for r in q]
+    _, query, labels, scores = (np.array(c) for c in zip(*rows))
+    pull, weight = L.gradients(scores, 2.0**labels - 1, query, 5)
     expected = brute_force_lambdas(queries)
-    for key, (lam, w) in expected.items():
-        g_lam, g_w = got.get(key, (0.0, 0.0))
-        assert g_lam == pytest.approx(lam, abs=1e-12)
-        assert g_w == pytest.approx(w, abs=1e-12)
+    assert len(expected) == len(rows)
+    for rid, (lam, w) in expected.items():
+        assert pull[rid] == pytest.approx(lam, abs=1e-12)
+        assert weight[rid] == pytest.approx(w, abs=1e-12)
 
 
 def test_short_boosting_run_beats_random_order(spark, data_root, scratch_dir):
@@ -135,11 +127,39 @@ def test_short_boosting_run_beats_random_order(spark, data_root, scratch_dir):
     params = L.LambdaMARTParams(max_trees=12, patience=12, checkpoint_every=4)
     state = L.fit(train, valid, params, f"{scratch_dir}/state.json")
     assert len(state.history) == 12
-    rows = L.prepare_rows(valid, 5)
-    assert max(state.history) > L.random_ndcg(rows, 5)
+    assert max(state.history) > L.random_ndcg(valid, 5)
     shares = L.importances(L.kept_ensemble(state), len(FEATURES))
     assert sum(shares) == pytest.approx(1.0) and min(shares) >= 0
 
+    # The trees as column expressions give the order that the fit measured on binned features.
+    scored = L.score(valid, L.kept_ensemble(state))
+    tie = F.xxhash64("qid", "label", "features")
+    ndcg = search_ndcg(scored, "label", [F.desc("score"), tie], query="qid").agg(F.avg("ndcg")).first()[0]
+    assert ndcg == pytest.approx(max(state.history), abs=1e-9)
+
+
+def test_tree_uses_all_leaves_on_separable_rows_and_stops_without_gain(spark):
+    """Feature 0 alone tells the relevant item; one split is all that helps."""
+    rows = [(q, 1.0 if i == 0 else 0.0, [float(i == 0), 0.0]) for q in range(40) for i in range(4)]
+    data = spark.createDataFrame(rows, "qid long, label double, features array<double>")
+    params = L.LambdaMARTParams(max_trees=20, patience=3, min_leaf=5, feature_fraction=1.0, query_fraction=1.0)
+    state = L.fit(data, data, params)
+    # The first tree is perfect, so patience ends the fit three rounds later.
+    assert state.history == [1.0] * 4 and state.best_round() == 1
+    tree = L.TreeNode.from_dict(state.trees[0])
+    assert len(tree.leaves()) == 2 and tree.feature == 0 and tree.left.value < 0 < tree.right.value
+
+
+def test_settings_are_compared_on_the_same_queries(spark, data_root):
+    settings = (
+        L.LambdaMARTParams(max_leaves=3, max_trees=4, patience=2, min_leaf=8),
+        L.LambdaMARTParams(max_leaves=5, max_trees=3, patience=2, min_leaf=8, learning_rate=0.1),
+    )
+    small, large = ranker.compare_ranker_settings(spark, f"{data_root}/sf0.001", settings).collect()
+    assert small.largest_tree <= 3 and large.largest_tree <= 5 and small.random_ndcg == large.random_ndcg
+    assert small.rounds == min(4, small.best_round + 2) and large.rounds == min(3, large.best_round + 2)
+    assert small.chosen == (small.validation_ndcg >= large.validation_ndcg) and large.chosen != small.chosen
+
 
 def test_boosting_resumes_after_a_stop(spark, data_root, scratch_dir):
     train, valid = ranker.ranking_dataset(spark, f"{data_root}/sf0.001")
