@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
         (["--lines"], {"required": True}), (["--holdout"], {"required": True}),
         (["--output"], {"required": True}), (["--state"], {}),
         (["--max-trees"], {"type": int, "default": 2000}), (["--patience"], {"type": int, "default": 100}),
-        (["--learning-rate"], {"type": float, "default": 0.02}))
+        (["--learning-rate"], {"type": float, "default": 0.02}),
+        (["--max-leaves"], {"type": int, "default": 10}))
     add("rank-scores", "rank holdout hotels by saved scores",
         (["--scores"], {"required": True}), (["--holdout"], {"required": True}),
         (["--output"], {"required": True}))
