@@ -20,21 +20,23 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Raw dictionary content for each language in `labelled`.
 
-    A dictionary holds the starts (`excerpt` characters) of at most `examples` texts, chosen
-    by hash; nothing else is learned, so the result is bounded by the number of languages.
-    Rows without a text or a language teach nothing.
+    A dictionary holds the starts (`excerpt` characters) of at most `examples` different texts,
+    chosen by hash; nothing else is learned, so the result is bounded by the number of
+    languages. Copies of a text count once. Rows without a text or a language teach nothing.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text != ''")
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    different = known.select("lang", F.xxhash64("text").alias("place")).distinct()
+    sizes = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    # A hash threshold leaves a few times `examples` rows a language for the exact choice.
+    # A hash threshold leaves a few times `examples` texts a language for the exact choice.
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 4 * examples / n))])
     ticket = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     few = known.where(ticket < shares[F.col("lang")] * 1_000_000).select(
         "lang", F.xxhash64("text").alias("place"), F.substring("text", 1, excerpt).alias("text")
     )
-    chosen = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text")))
+    once = few.groupBy("lang", "place").agg(F.min("text").alias("text"))
+    chosen = once.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
     found: dict[str, list[str]] = {}
     for row in chosen.where(F.col("n") <= examples).orderBy("lang", "n").collect():
         found.setdefault(row["lang"], []).append(row["text"])

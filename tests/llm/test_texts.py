@@ -174,6 +174,15 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(spark.createDataFrame(asked, "text string, truth string"), {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_copies_leave_a_dictionary_its_examples(spark):
+    texts = [(f"text {i} of many", "many") for i in range(300)] + [("copied", "many")] * 30_000
+    texts += [(f"text {i} of few", "few") for i in range(3) for _ in range(10_000)]
+    dictionaries = learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))
+    many, few = (dictionaries[name].decode().split("\n") for name in ("many", "few"))
+    assert len(many) == len(set(many)) == 100
+    assert sorted(few) == [f"text {i} of few" for i in range(3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
 
