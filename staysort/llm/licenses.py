@@ -11,6 +11,7 @@ Everything else is mandatory and has to stand in the text word for word.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,45 @@ MENTIONS = {
     "mit license": "mit",
 }
 
-#: License notices and permission texts, by label.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of
+    <<var;name="work";words="1,12">> <<beginOptional>>(the "Software")<<endOptional>>, to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+    and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
+    the following conditions: The above copyright notice and this permission notice <<beginOptional>>(including the
+    next paragraph)<<endOptional>> shall be included in all copies or substantial portions of the Software. THE
+    SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+    <<var;name="liable";words="1,30">> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+    IN THE SOFTWARE."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met:"""
+_BSD_SOURCE = """<<var;name="bullet";words="0,1">> Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer."""
+_BSD_BINARY = """<<var;name="bullet";words="0,1">> Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_ADVERTISING = """<<var;name="bullet";words="0,1">> All advertising materials mentioning features or use of this
+    software must display the following <<var;name="acknowledgement";words="1,1">>: This product includes software
+    developed by <<var;name="developer";words="1,40">>"""
+_BSD_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written permission."
+_BSD_NEITHER_NAME = f"""<<var;name="bullet";words="0,1">> Neither the <<var;name="holder";words="1,30">> nor the
+    <<var;name="contributors";words="1,30">> may {_BSD_ENDORSEMENT}"""
+_BSD_NO_NAME = f"""<<var;name="bullet";words="0,1">> The <<var;name="holder";words="1,30">> may not {_BSD_ENDORSEMENT}"""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;name="holder";words="1,30">> "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;name="liable";words="1,30">> BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+    OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(*conditions: str) -> str:
+    return " ".join([_BSD_GRANT, *conditions, _BSD_DISCLAIMER])
+
+
+#: License notices and whole permission texts, by label; a tuple holds wordings of one license.
 TEMPLATES = {
     "gpl-3.0": """licensed under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License
         <<beginOptional>>as published by the Free Software Foundation<<endOptional>>
@@ -41,14 +80,26 @@ TEMPLATES = {
     "cc-by-sa-4.0": "licensed under <<beginOptional>>a<<endOptional>> CC BY-SA 4.0",
     "mit-notice": """<<beginOptional>>released<<endOptional>> <<beginOptional>>licensed<<endOptional>> under the
         <<beginOptional>>terms of the<<endOptional>> MIT License""",
-    "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of
-        <<var;name="work";words="1,12">> <<beginOptional>>(the "Software")<<endOptional>>, to deal in the Software
-        without restriction""",
-    "bsd-text": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        <<beginOptional>>(subject to the limitations in the disclaimer below)<<endOptional>> provided that the
-        following conditions are met""",
+    "mit-text": tuple(
+        _MIT.replace("sublicense", lend).replace("NONINFRINGEMENT", respect)
+        for lend in ("sublicense", "sub-license", "sublicence")
+        for respect in ("NONINFRINGEMENT", "NON-INFRINGEMENT")
+    ),
+    "bsd-1-clause": _bsd(_BSD_SOURCE),
+    "bsd-2-clause": _bsd(_BSD_SOURCE, _BSD_BINARY),
+    "bsd-3-clause": (_bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NEITHER_NAME), _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NO_NAME)),
+    "bsd-3-clause-clear": _bsd(
+        _BSD_SOURCE, _BSD_BINARY, _BSD_NEITHER_NAME,
+        "NO EXPRESS OR IMPLIED LICENSES TO ANY PARTY'S PATENT RIGHTS ARE GRANTED BY THIS LICENSE.",
+    ).replace("are permitted", "are permitted (subject to the limitations in the disclaimer below)"),
+    "bsd-4-clause": (
+        _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_ADVERTISING, _BSD_NEITHER_NAME),
+        _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_ADVERTISING, _BSD_NO_NAME),
+    ),
 }
 
+#: Typographic quotes, dashes, bullets and spaces, which stand for ASCII punctuation in license texts.
+_TYPOGRAPHY = re.compile(rb"\xe2\x80[\x90-\xba]|\xc2[\xa0\xab\xb7\xbb]")
 _MARKUP = re.compile(r"<<(.*?)>>", re.S)
 
 
@@ -104,38 +155,49 @@ class WordAutomaton:
         return False
 
 
+def _by_first_word(templates: Iterable[tuple[str, str]]) -> dict[bytes, list[tuple[WordAutomaton, str]]]:
+    """Automata of (template, label) pairs with their labels, by the words they can start with."""
+    starting: dict[bytes, list] = {}
+    for template, label in templates:
+        automaton = WordAutomaton.compile(template)
+        for word in automaton.first_words():
+            if word is None:
+                raise ValueError("a template must not start with a replaceable region")
+            starting.setdefault(word, []).append((automaton, label))
+    return starting
+
+
+def _matches(starting: dict[bytes, list[tuple[WordAutomaton, str]]], words: list[bytes]) -> Iterator[tuple[int, str]]:
+    """Start and label of every template that stands in `words`."""
+    for i in [i for i, word in enumerate(words) if word in starting]:
+        for automaton, label in starting[words[i]]:
+            if automaton.accepts(words, i):
+                yield i, label
+
+
 def scan_licenses(
     docs: DataFrame,
     text: str = "text",
     mentions: dict[str, str] = MENTIONS,
-    templates: dict[str, str] = TEMPLATES,
+    templates: dict[str, str | tuple[str, ...]] = TEMPLATES,
 ) -> DataFrame:
     """Find license mentions and license templates in every whole text.
 
     Adds n_words, n_base (places where a phrase of `mentions` stands), first_word and
     last_word (its smallest and largest start; null without one), base_labels, labels
     (those of templates too; both distinct, sorted, comma-joined) and score: 1 where a
-    whole template is found, 0.5 for a mere mention, else 0. A null or empty text has no
-    words and no labels.
+    whole template is found, 0.5 for a mere mention, else 0. Templates take typographic
+    punctuation for ASCII punctuation. A null or empty text has no words and no labels.
     """
-    automata = [(WordAutomaton.compile(t), label, True) for t, label in mentions.items()]
-    automata += [(WordAutomaton.compile(t), label, False) for label, t in templates.items()]
-    starting: dict[bytes, list] = {}
-    for entry in automata:
-        for word in entry[0].first_words():
-            if word is None:
-                raise ValueError("a template must not start with a replaceable region")
-            starting.setdefault(word, []).append(entry)
+    wordings = [(t, label) for label, ts in templates.items() for t in ([ts] if isinstance(ts, str) else ts)]
+    naming, licensing = _by_first_word(mentions.items()), _by_first_word(wordings)
 
     def scan(data: bytes) -> tuple:
         words = folded_words(data)
-        places, base, found = [], set(), set()
-        for i in [i for i, word in enumerate(words) if word in starting]:
-            for automaton, label, mention in starting[words[i]]:
-                if automaton.accepts(words, i):
-                    (base if mention else found).add(label)
-                    if mention:
-                        places.append(i)
+        plain = _TYPOGRAPHY.sub(b" ", data)
+        hits = list(_matches(naming, words))
+        places, base = [i for i, _ in hits], {label for _, label in hits}
+        found = {label for _, label in _matches(licensing, words if plain == data else folded_words(plain))}
         return (
             len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | found)), 1.0 if found else 0.5 if base else 0.0,

@@ -132,14 +132,66 @@ def test_contamination_matches_brute_force(spark):
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the “Software”), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD_3 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_license_texts_match_as_a_whole(spark):
+    """The altered licenses are made up for the test, but for the condition on good and evil."""
+    third, advertising = BSD_3[BSD_3.index("3. ") : BSD_3.index("THIS SOFTWARE IS")], (
+        "3. All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the organization.\n4."
+    )
+    texts = {
+        MIT: "mit-text",
+        MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS"): "",
+        MIT.replace("OTHER DEALINGS IN", "ANY DEALINGS WITH"): "",
+        MIT[: MIT.index(", including")]: "",
+        BSD_3: "bsd-3-clause",
+        BSD_3.replace(third, ""): "bsd-2-clause",
+        BSD_3.replace("3.", advertising): "bsd-4-clause",
+        BSD_3.replace(third, "3. The name of the author may not" + third[third.index(" be used") :]): "bsd-3-clause",
+        BSD_3.replace(third, "3. Redistributions must not be sold.\n"): "",
+        BSD_3.replace("SUCH DAMAGE", "SUCH LOSS"): "",
+    }
+    for row in scan_licenses(docs_of(spark, list(texts))).collect():
+        assert (row["labels"], row["score"]) == (texts[row["text"]], float(texts[row["text"]] != "")), row["text"]
+
+
 def test_license_mentions_and_templates(spark):
     texts = {
         "Licensed under the Apache License, Version 2.0.": (1, 3, "apache", "apache,apache-2.0", 1.0),
         "licensed under apache license 2.0": (1, 2, "apache", "apache", 0.5),
         "Released under the MIT License. CC BY; mit-license": (3, 3, "cc-by,mit", "cc-by,mit,mit-notice", 1.0),
         "GNU General Public Licenses": (0, None, "", "", 0.0),
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this fine work, to deal "
-        "in the Software without restriction": (0, None, "", "mit-text", 1.0),
+        MIT.replace("this software and associated documentation files (the “Software”)", "this fine work"): (
+            0, None, "", "mit-text", 1.0,
+        ),
     }
     for row in scan_licenses(docs_of(spark, [*texts, *ODD_TEXTS])).collect():
         expected = texts.get(row["text"], (0, None, "", "", 0.0))
