@@ -67,10 +67,12 @@ def _bsd(*conditions: str) -> str:
 
 #: License notices and whole permission texts, by label; a tuple holds wordings of one license.
 TEMPLATES = {
-    "gpl-3.0": """licensed under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License
+    "gpl-3.0": """<<beginOptional>>licensed<<endOptional>> under <<beginOptional>>the terms of<<endOptional>> the
+        GNU General Public License
         <<beginOptional>>as published by the Free Software Foundation<<endOptional>>
         <<beginOptional>>either<<endOptional>> version 3""",
-    "gpl-2.0": """licensed under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License
+    "gpl-2.0": """<<beginOptional>>licensed<<endOptional>> under <<beginOptional>>the terms of<<endOptional>> the
+        GNU General Public License
         <<beginOptional>>as published by the Free Software Foundation<<endOptional>>
         <<beginOptional>>either<<endOptional>> version 2""",
     "apache-2.0": "licensed under the Apache License <<beginOptional>>version<<endOptional>> 2.0",

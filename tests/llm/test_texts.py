@@ -183,6 +183,17 @@ def test_license_texts_match_as_a_whole(spark):
         assert (row["labels"], row["score"]) == (texts[row["text"]], float(texts[row["text"]] != "")), row["text"]
 
 
+def test_file_notices_of_the_gpl_name_its_version(spark):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "option) any later version."
+    )
+    texts = {notice.format(2): "gpl,gpl-2.0", notice.format(3).replace(";", ","): "gpl,gpl-3.0"}
+    for row in scan_licenses(docs_of(spark, list(texts))).collect():
+        assert (row["labels"], row["score"]) == (texts[row["text"]], 1.0)
+
+
 def test_license_mentions_and_templates(spark):
     texts = {
         "Licensed under the Apache License, Version 2.0.": (1, 3, "apache", "apache,apache-2.0", 1.0),
