@@ -20,9 +20,11 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Raw dictionary content for each language in `labelled`.
 
-    A dictionary holds the starts (`excerpt` characters) of at most `examples` different texts,
-    chosen by hash; nothing else is learned, so the result is bounded by the number of
-    languages. Copies of a text count once. Rows without a text or a language teach nothing.
+    A dictionary holds one stretch of `excerpt` characters of each of at most `examples`
+    different texts. Texts and stretches are chosen by hash, so a header that many texts share
+    does not fill the dictionary; nothing else is learned, so the result is bounded by the
+    number of languages. Copies of a text count once. Rows without a text or a language teach
+    nothing.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text != ''")
     different = known.select("lang", F.xxhash64("text").alias("place")).distinct()
@@ -32,8 +34,9 @@ def learn_dictionaries(
     # A hash threshold leaves a few times `examples` texts a language for the exact choice.
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 4 * examples / n))])
     ticket = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1
     few = known.where(ticket < shares[F.col("lang")] * 1_000_000).select(
-        "lang", F.xxhash64("text").alias("place"), F.substring("text", 1, excerpt).alias("text")
+        "lang", F.xxhash64("text").alias("place"), F.substring("text", start.cast("int"), F.lit(excerpt)).alias("text")
     )
     once = few.groupBy("lang", "place").agg(F.min("text").alias("text"))
     chosen = once.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("place")))

@@ -246,6 +246,15 @@ def test_copies_leave_a_dictionary_its_examples(spark):
     assert sorted(few) == [f"text {i} of few" for i in range(3)]
 
 
+def test_dictionaries_learn_more_than_a_shared_header(spark):
+    texts = [("header " * 300 + f"body{i} " * 3000, "aa") for i in range(50)] + [("short text", "bb")]
+    dictionaries = learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))
+    learned = dictionaries["aa"].decode().split("\n")
+    assert [len(part) for part in learned] == [1500] * 50
+    assert sum("body" in part for part in learned) >= 40
+    assert dictionaries["bb"] == b"short text"
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
 
