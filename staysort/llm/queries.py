@@ -8,9 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm import decontamination, exact_duplicates, languages, licenses, near_duplicates, packing, passages, toxicity, warc
+from staysort.llm import decontamination, divergence, exact_duplicates, languages, licenses, near_duplicates, packing, passages, sentence_pieces, toxicity, vector_codes, warc
 from staysort.llm import token_counts as tokens
-from staysort.session import work_dir
+from staysort.session import stored, work_dir
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
@@ -107,3 +107,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     dictionaries = languages.learn_dictionaries(documents.where(~held_out()))
     found = languages.identify_languages(documents.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "uncertain")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and which terms set them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as sentence pieces and as the text that these pieces give back."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(_texts(spark, folder), model)
+    decoded = sentence_pieces.decode_pieces(F.col("ids"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as a short code, and what the codes lose in total for each label."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded, "vector_codes")
+    lost = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
