@@ -24,8 +24,8 @@ from staysort.session import stored
 WHOLE = 1_000_000_000
 #: Added to each count, so that no term has a share of 0.
 SMOOTHING = 5
-#: About as many term counts go into one task's index, some 100 MB at work.
-POSTINGS_PER_BLOCK = 500_000
+#: About as many term counts go into one task's index, some 20 MB at work.
+POSTINGS_PER_BLOCK = 100_000
 #: The most distinct terms that a task counts before it hands them on.
 _COUNTED_TERMS = 400_000
 _LETTERS = {*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)}

@@ -116,14 +116,12 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as sentence pieces and as the text that these pieces give back."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = sentence_pieces.encode_pieces(_texts(spark, folder), model)
-    decoded = sentence_pieces.decode_pieces(F.col("ids"), model)
+    encoded = sentence_pieces.encode_pieces(_texts(spark, folder), vocabulary("piece_bpe_32k.model"), decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

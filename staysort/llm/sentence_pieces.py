@@ -11,7 +11,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
-from array import array
+import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from staysort.llm.texts import per_text, utf8, with_fields
+from staysort.llm.texts import add_per_text
 
 SPACE = "▁"  # stands for a space inside pieces
 #: The most distinct stretches of text a worker remembers; beyond it, it starts afresh.
@@ -148,26 +148,29 @@ def _stretches(pieces: Iterable[str]) -> re.Pattern:
 
 
 class SentencePieces(dict):
-    """A byte-pair model: (ids, sizes in bytes) per stretch of normalised text, on first use."""
+    """A byte-pair model: the pieces of each stretch of normalised text, merged on first use.
+
+    A piece is coded as two 32-bit numbers, its id and its size in bytes.
+    """
 
     def __init__(self, path: str):
         model = model_format.ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
         kinds = {piece.type for piece in model.pieces}
-        if model.trainer_spec.model_type != model.trainer_spec.BPE or kinds & {_Piece.USER_DEFINED, _Piece.UNUSED}:
-            raise ValueError(f"{path} is not a byte-pair model with normal, byte, control and unknown pieces only")
+        trained = model.trainer_spec
+        if trained.model_type != trained.BPE or not trained.byte_fallback or kinds & {_Piece.USER_DEFINED, _Piece.UNUSED}:
+            raise ValueError(f"{path} is not a byte-pair model with byte pieces and without pieces of the user's own")
         self.normalize = Normalizer(model.normalizer_spec)
         self.ids = {piece.piece: i for i, piece in enumerate(model.pieces) if piece.type == _Piece.NORMAL}
         self.ranks = {piece: -model.pieces[i].score for piece, i in self.ids.items()}
-        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _Piece.BYTE}
-        self.unknown = next(i for i, piece in enumerate(model.pieces) if piece.type == _Piece.UNKNOWN)
-        self.end = next(i for i, piece in enumerate(model.pieces) if piece.piece == model.trainer_spec.eos_piece)
-        self.fallback = model.trainer_spec.byte_fallback
+        self.coded = {piece: struct.pack("=2i", i, len(piece.encode())) for piece, i in self.ids.items()}
+        byte_of = {i: int(piece.piece[3:5], 16) for i, piece in enumerate(model.pieces) if piece.type == _Piece.BYTE}
+        self.bytes = {value: struct.pack("=2i", i, 1) for i, value in byte_of.items()}
+        self.end = next(i for i, piece in enumerate(model.pieces) if piece.piece == trained.eos_piece)
         self.stretches = _stretches(self.ids)
-        byte_of = {i: bytes([value]) for value, i in self.bytes.items()}
         self.written = [
-            byte_of[i] if i in byte_of
+            bytes([byte_of[i]]) if i in byte_of
             else b"" if piece.type == _Piece.CONTROL
             else _UNKNOWN.encode() if piece.type == _Piece.UNKNOWN
             else piece.piece.replace(SPACE, " ").encode()
@@ -217,35 +220,24 @@ class SentencePieces(dict):
             offer(left, following)
         return [part for part in parts if part]
 
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes]:
+    def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED_STRETCHES:
             self.clear()
-        ids, sizes = [], []
-        for piece in self.pieces(stretch):
-            own = self.ids.get(piece)
-            size = len(piece) if piece.isascii() else len(piece.encode())
-            if own is not None:
-                ids.append(own)
-                sizes.append(size)
-            elif self.fallback:
-                ids += [self.bytes[value] for value in piece.encode()]
-                sizes += [1] * size
-            elif ids and ids[-1] == self.unknown:
-                sizes[-1] += size
-            else:
-                ids.append(self.unknown)
-                sizes.append(size)
-        self[stretch] = found = array("i", ids).tobytes(), array("i", sizes).tobytes()
+        pieces = self.pieces(stretch)
+        try:
+            found = b"".join([self.coded[piece] for piece in pieces])
+        except KeyError:  # some character is no piece, so its bytes are
+            found = b"".join([self.coded.get(piece) or b"".join([self.bytes[b] for b in piece.encode()]) for piece in pieces])
+        self[stretch] = found
         return found
 
     def encode(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text and an end id, and the bounds of their bytes in the text."""
         text, origin = self.normalize(data)
-        found = [self[stretch] for stretch in self.stretches.findall(text)]
-        ids = np.frombuffer(b"".join([ids for ids, _ in found]), np.int32)
-        sizes = np.frombuffer(b"".join([sizes for _, sizes in found]), np.int32)
-        bounds = origin[np.concatenate([[0], np.cumsum(sizes)])]
-        return np.append(ids, np.int32(self.end)), np.append(bounds, bounds[-1])
+        coded = np.frombuffer(b"".join([self[stretch] for stretch in self.stretches.findall(text)]), np.int32)
+        ids, sizes = coded[::2], coded[1::2]
+        bounds = origin[np.concatenate([[0], np.cumsum(sizes), [sizes.sum()]])]
+        return np.append(ids, np.int32(self.end)), bounds.astype(np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of `ids`, without the space that normalisation put in front."""
@@ -267,19 +259,23 @@ def sentence_pieces(path: str) -> SentencePieces:
     return SentencePieces(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """Add `ids`, the pieces of each whole text and an end id, and `bounds`, their places.
 
     Piece i covers the bytes from bounds[i] up to bounds[i + 1] of the text in UTF-8, so there is
     one more bound than ids. Where normalisation makes several pieces of one character, the last
-    of them covers it. A null or empty text has the end id alone. `model` is the path of a
-    byte-pair model file that every executor can open. Columns of these names give way.
+    of them covers it. With `decoded`, the text that the ids give back is added too, so that a
+    round trip can be checked without sending the ids to Python again. A null or empty text has
+    the end id alone. `model` is the path of a byte-pair model file that every executor can open.
+    Columns of these names give way.
     """
 
-    def encode(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        return sentence_pieces(model).encode(data)
+    def encode(data: bytes) -> tuple:
+        pieces = sentence_pieces(model)
+        ids, bounds = pieces.encode(data)
+        return (ids, bounds, pieces.decode(ids.tolist())) if decoded else (ids, bounds)
 
-    return with_fields(docs, per_text(encode, "ids array<int>, bounds array<int>")(utf8(F.col(text))))
+    return add_per_text(docs, encode, "ids array<int>, bounds array<int>" + ", decoded string" * decoded, text)
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
@@ -287,11 +283,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
     def decode(column: pa.Array) -> pa.Array:
         pieces = sentence_pieces(model)
-        return pa.array([None if own is None else pieces.decode(own.tolist()) for own in _lists(column)], pa.string())
+        return pa.array([pieces.decode(own.as_py()) if own.is_valid else None for own in column], pa.string())
 
     decode.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string")(ids)
-
-
-def _lists(column: pa.ListArray):
-    return (value.values.to_numpy(zero_copy_only=False) if value.is_valid else None for value in column)

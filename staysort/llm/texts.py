@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _FOLD = bytes((b + 32 if 0x41 <= b <= 0x5A else b) if b in _WORD_BYTES else 0x20 for b in range(256))
 
@@ -48,3 +49,28 @@ def with_fields(df: DataFrame, made: Column) -> DataFrame:
     new = {name.lower() for name in nested.schema["made"].dataType.names}
     old = [F.col("row").getField(c).alias(c) for c in df.columns if c.lower() not in new]
     return nested.select(*old, "made.*")
+
+
+def add_per_text(docs: DataFrame, compute: Callable[[bytes], tuple], fields: str, text: str, step: int = 200) -> DataFrame:
+    """Append `fields`, made by `compute` from the bytes of each text, for results as large as the texts.
+
+    Rows leave the worker `step` at a time, so it never holds the results of a whole Arrow batch.
+    A column of the same name gives way; a null text is empty.
+    """
+    made = StructType.fromDDL(fields)
+    kinds = list(to_arrow_schema(made))
+    new = {name.lower() for name in made.names}
+    old = [c for c in docs.columns if c.lower() not in new]
+    nested = docs.select(F.struct(*old, F.lit(0)).alias("row"), utf8(text).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                columns = zip(*[compute(value.as_py()) for value in part["text"]], strict=True)
+                arrays = [pa.array(values, kind.type) for values, kind in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([part["row"], *arrays], ["row", *made.names])
+
+    row_type = nested.schema["row"].dataType.simpleString()
+    found = nested.mapInArrow(run, f"row {row_type}, {fields}")
+    return found.select(*[F.col("row").getField(c).alias(c) for c in old], *made.names)

@@ -53,9 +53,9 @@ def made_up_rows():
     return rows + [(900, "lonely", "xx", "a"), (901, None, "xx", "b"), (902, "the " * 20000, "en", "long")] + rows[:5]
 
 
-@pytest.mark.parametrize("postings", [1, 500_000])
+@pytest.mark.parametrize("postings", [40, 100_000])
 def test_divergence_equals_the_sum_over_all_terms(spark, monkeypatch, postings):
-    monkeypatch.setattr(divergence, "POSTINGS_PER_BLOCK", postings if postings > 1 else 40)
+    monkeypatch.setattr(divergence, "POSTINGS_PER_BLOCK", postings)
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     # Columns named like the result's are the input's own and don't get in the way.
