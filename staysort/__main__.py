@@ -52,9 +52,16 @@ def main(argv: list[str] | None = None) -> None:
         (["--max-trees"], {"type": int, "default": 2000}), (["--patience"], {"type": int, "default": 100}),
         (["--learning-rate"], {"type": float, "default": 0.02}),
         (["--max-leaves"], {"type": int, "default": 10}))
+    add("save-ranker", "train the ranker on a raw log and save it with all that scoring needs",
+        (["--input"], {"required": True}), (["--output"], {"required": True}),
+        (["--max-trees"], {"type": int, "default": 2000}), (["--patience"], {"type": int, "default": 100}))
+    add("rank-log", "rank the searches of a new raw log with a saved ranker alone",
+        (["--ranker"], {"required": True}), (["--input"], {"required": True}), (["--output"], {"required": True}))
     add("rank-scores", "rank holdout hotels by saved scores",
         (["--scores"], {"required": True}), (["--holdout"], {"required": True}),
         (["--output"], {"required": True}))
+    add("rank-score-file", "rank exported holdout lines by an outside model's score file",
+        (["--keys"], {"required": True}), (["--scores"], {"required": True}), (["--output"], {"required": True}))
     add("write-scores", "write saved scores as a six-decimal score file",
         (["--scores"], {"required": True}), (["--output"], {"required": True}))
     args = parser.parse_args(argv)
@@ -89,8 +96,15 @@ def main(argv: list[str] | None = None) -> None:
             max_leaves=args.max_leaves,
         )
         jobs.train_and_rank_job(spark, args.lines, args.holdout, args.output, params, state_path=args.state)
+    elif args.job == "save-ranker":
+        params = LambdaMARTParams(max_trees=args.max_trees, patience=args.patience)
+        jobs.save_ranker_job(spark, args.input, args.output, params)
+    elif args.job == "rank-log":
+        jobs.rank_log_job(spark, args.ranker, args.input, args.output)
     elif args.job == "rank-scores":
         jobs.rank_scores_job(spark, args.scores, args.holdout, args.output)
+    elif args.job == "rank-score-file":
+        jobs.rank_score_file_job(spark, args.keys, args.scores, args.output)
     elif args.job == "write-scores":
         jobs.write_scores_job(spark, args.scores, args.output)
 

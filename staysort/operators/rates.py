@@ -49,6 +49,16 @@ def hotel_rates(df: DataFrame, key: str = "prop_id") -> DataFrame:
     )
 
 
+def training_rates(df: DataFrame, key: str = "prop_id") -> DataFrame:
+    """The percentages that `attach_rates_fitted` gives the rows of each hotel in `df`: those of
+    `hotel_rates`, with the fills for a hotel never booked or never clicked."""
+    return hotel_rates(df, key).select(
+        key,
+        F.coalesce(F.nullif("booked_percentage", F.lit(0.0)), F.lit(BOOKED_FILL)).alias("booked_percentage"),
+        F.coalesce(F.nullif("clicked_percentage", F.lit(0.0)), F.lit(CLICKED_FILL)).alias("clicked_percentage"),
+    )
+
+
 def attach_rates_fitted(
     df: DataFrame,
     *,

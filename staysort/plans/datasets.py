@@ -107,6 +107,16 @@ def saved_score_ranking(held: DataFrame, saved: DataFrame) -> DataFrame:
     return rank_within_search(joined, "score").select("srch_id", "prop_id", "score", "rank")
 
 
+def score_file_ranking(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """srch_id, prop_id, score and rank from a score file's `lines` (line_no, score) and the
+    `keys` of the exported lines (line_number from 0, qid, prop_id). A hotel exported twice in a
+    search has its best score; NaN is a missing score and ranks last."""
+    numbered = keys.select((F.col("line_number") + 1).alias("line_no"), F.col("qid").alias("srch_id"), "prop_id")
+    scored = scores.attach_by_line(numbered, lines.withColumn("score", F.nanvl("score", F.lit(None))))
+    best = scored.groupBy("srch_id", "prop_id").agg(F.max("score").alias("score"))
+    return rank_within_search(best, "score").select("srch_id", "prop_id", "score", "rank")
+
+
 def score_coverage(held: DataFrame, saved: DataFrame) -> DataFrame:
     """One row: holdout pairs without a score and score rows without a holdout pair."""
     pairs = held.select("srch_id", "prop_id").distinct().withColumn("_h", F.lit(1))

@@ -19,14 +19,16 @@ from staysort.operators.profiling import non_finite_cells
 from staysort.operators.quality import dedupe, split_valid
 from staysort.operators.rates import hotel_rates, refresh_rates
 from staysort.operators.ordinal import with_ordinal
-from staysort.operators.sampling import balance_searches, split_searches
-from staysort.plans.datasets import saved_score_ranking, score_coverage, split_lines
+from staysort.operators.sampling import balance_searches
+from staysort.plans.datasets import saved_score_ranking, score_coverage, score_file_ranking, split_lines
 from staysort.plans.modeling import ALPHA, L1_RATIO, rank_by_prediction
 from staysort.plans.preparation import balance_size
+from staysort.plans.saved_ranker import NotFinite, fit_accepted, load_ranker, rank_log, require_columns, train_and_save
 from staysort.plans.prepare import prepare_baseline, prepare_holdout, prepare_train
 from staysort.schema import FEATURES
-from staysort.session import materialize, work_dir
+from staysort.session import materialize, stored, work_dir
 from staysort.sources import ranking_text, scores, sinks
+from staysort.sources.scores import NotAligned
 from staysort.sources.tables import (
     read_holdout,
     read_hotel_rates,
@@ -39,18 +41,6 @@ from staysort.sources.tables import (
 log = logging.getLogger("staysort")
 
 
-class NotFinite(ValueError):
-    """The prepared features hold a missing or infinite value."""
-
-
-class NotBetterThanRandom(ValueError):
-    """The ranker orders validation searches no better than chance."""
-
-
-class NotAligned(ValueError):
-    """Scores and holdout rows do not pair up one to one."""
-
-
 def _log_table(spark: SparkSession, path: str, holdout: bool = False) -> DataFrame:
     if path.endswith(".csv"):
         return read_impressions_csv(spark, path, holdout=holdout)
@@ -180,26 +170,7 @@ def train_and_rank_job(
     A state saved for other lines or parameters is not used. Logs trees fitted, validation NDCG@5 per round and feature importances.
     """
     parsed = ranking_text.parse_ranking_lines(_read_lines(spark, lines_path), len(FEATURES))
-    sided = materialize(split_searches(parsed, query="qid"))
-    wrong = F.exists("features", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    seen = sided.agg(
-        F.count_if(wrong).alias("wrong"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("qid", "label", "features").cast("decimal(38,0)")).alias("hash"),
-    ).first()
-    if seen["wrong"]:
-        raise NotFinite(f"{seen['wrong']} ranking lines hold a missing or infinite feature")
-    state = lambdamart.fit(
-        sided.where(F.col("side") == "train").drop("side"),
-        sided.where(F.col("side") == "validation").drop("side"),
-        params,
-        state_path or work_dir(spark, "lambdamart") + "/state.json",
-        log=lambda r, v: log.info("round %d validation NDCG@%d %.6f", r, params.k, v),
-        source=f"{seen['n']} rows, hash {seen['hash']}",
-    )
-    chance = lambdamart.random_ndcg(sided.where(F.col("side") == "validation"), params.k)
-    if max(state.history) <= chance:
-        raise NotBetterThanRandom(f"validation NDCG {max(state.history):.6f}, a random order has {chance:.6f}")
+    state = fit_accepted(parsed, params, state_path or work_dir(spark, "lambdamart") + "/state.json")
     ens = lambdamart.kept_ensemble(state)
     log.info("trees fitted %d, kept %d", len(state.history), len(ens.trees))
     for name, share in zip(FEATURES, lambdamart.importances(ens, len(FEATURES))):
@@ -212,6 +183,22 @@ def train_and_rank_job(
     return state
 
 
+def save_ranker_job(
+    spark: SparkSession, log_path: str, output: str, params: LambdaMARTParams = LambdaMARTParams()
+) -> None:
+    """Train the ranker on a raw log and save it with all that scoring a new log needs."""
+    train_and_save(_log_table(spark, log_path), output, params)
+
+
+def rank_log_job(spark: SparkSession, ranker_path: str, log_path: str, output: str) -> DataFrame:
+    """Rank a new raw log with a saved ranker alone and write srch_id,prop_id CSV."""
+    read = spark.read.option("header", True).csv if log_path.endswith(".csv") else spark.read.parquet
+    require_columns(read(log_path).columns)
+    ranked = stored(rank_log(_log_table(spark, log_path, holdout=True), load_ranker(spark, ranker_path)), "ranked_log")
+    sinks.write_ranked_csv(ranked, output)
+    return ranked
+
+
 def rank_scores_job(spark: SparkSession, scores_path: str, holdout_path: str, output: str) -> dict:
     """Rank holdout hotels by saved scores and write srch_id,prop_id CSV.
 
@@ -229,6 +216,18 @@ def rank_scores_job(spark: SparkSession, scores_path: str, holdout_path: str, ou
     return coverage
 
 
+def rank_score_file_job(spark: SparkSession, keys_path: str, scores_path: str, output: str) -> DataFrame:
+    """Rank exported holdout lines by an outside model's score file and write srch_id,prop_id CSV.
+
+    `keys_path` is the table that `export_ranking_job` wrote beside the lines. Nothing is written
+    when the line counts differ or a line is no number. Returns the ranking.
+    """
+    ranked = score_file_ranking(spark.read.parquet(keys_path), scores.read_score_file(spark, scores_path))
+    ranked = stored(ranked, "score_file_ranking")
+    sinks.write_ranked_csv(ranked, output)
+    return ranked
+
+
 def write_scores_job(spark: SparkSession, scores_path: str, output: str) -> None:
     """Write saved scores as one text file, one six-decimal score per line in key order."""
     lines = scores.score_lines(read_ranker_scores(spark, scores_path), ["srch_id", "prop_id"])

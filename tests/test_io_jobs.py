@@ -73,6 +73,58 @@ def test_positional_attach_over_several_files(spark, scratch_dir):
         scores.attach_by_position(rows.limit(10), saved, ["srch_id", "prop_id"])
 
 
+def test_score_lines_are_numbered_without_a_sort(spark, scratch_dir):
+    lines = [" 0.5 ", "-2", "NaN\t", "1e3", ".25", "7."] * 40
+    # Many files, some empty, and splits of a few bytes: the lines keep their order.
+    bounds = [0, 1, 1, 60, 61, 200, len(lines)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        with open(f"{scratch_dir}/answer-{i:03d}.txt", "w") as file:
+            file.write("\n".join(lines[a:b]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        read = scores.read_score_file(spark, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "Sort " not in plan and "Exchange rangepartitioning" not in plan
+    got = [r["score"] for r in read.orderBy("line_no").collect()]
+    assert [r["line_no"] for r in read.orderBy("line_no").collect()] == list(range(1, len(lines) + 1))
+    assert str(got) == str([float(x) for x in lines])
+
+
+@pytest.mark.parametrize("wrong", ["", "0.5x", "1 2", "inf"])
+def test_score_lines_that_are_no_numbers_are_refused(spark, scratch_dir, wrong):
+    with open(f"{scratch_dir}/answer.txt", "w") as file:
+        file.write(f"0.5\n{wrong}\n0.25\n")
+    with pytest.raises(ValueError, match="no number"):
+        scores.read_score_file(spark, f"{scratch_dir}/answer.txt")
+
+
+def test_outside_scores_rank_the_exported_holdout(spark, data_root, scratch_dir):
+    """From the command line: prepare, export, an outside model's answer, rank."""
+    from staysort.__main__ import main
+
+    folder, run = f"{data_root}/sf0.001", scratch_dir
+    main(["prepare-holdout", "--input", f"{folder}/holdout_impressions.parquet",
+          "--rates", f"{folder}/hotel_rates.parquet", "--output", f"{run}/prepared"])
+    main(["export-ranking", "--holdout", "--input", f"{run}/prepared", "--output", f"{run}/lines"])
+    keys = spark.read.parquet(f"{run}/lines_keys").orderBy("line_number").collect()
+    answer = [float((k.qid * 7 + k.prop_id * 13) % 11) for k in keys]
+    with open(f"{run}/answer.txt", "w") as file:
+        file.writelines(f"{a}\n" for a in answer)
+    main(["rank-score-file", "--keys", f"{run}/lines_keys", "--scores", f"{run}/answer.txt", "--output", f"{run}/ranked"])
+    best = {(k.qid, k.prop_id): a for k, a in zip(keys, answer, strict=True)}
+    expected = [key for key, _ in sorted(best.items(), key=lambda x: (x[0][0], -x[1], x[0][1]))]
+    files = [open(path).read().splitlines() for path in sorted(glob.glob(f"{run}/ranked/part-*"))]
+    assert [tuple(map(int, line.split(","))) for lines in files for line in lines[1:]] == expected
+    with open(f"{run}/answer.txt", "a") as file:
+        file.write("1.0\n")
+    with pytest.raises(scores.NotAligned):
+        main(["rank-score-file", "--keys", f"{run}/lines_keys", "--scores", f"{run}/answer.txt", "--output", f"{run}/none"])
+    assert not glob.glob(f"{run}/none*")
+
+
 def test_ranked_csv_is_ordered_by_search_then_rank(spark, scratch_dir):
     data = [(s, p, float((s * 7 + p * 13) % 10)) for s in range(30) for p in range(5)]
     from staysort.operators.ranking import rank_within_search
