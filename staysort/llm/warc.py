@@ -7,6 +7,8 @@ import re
 import struct
 from collections.abc import Iterator
 from itertools import islice
+from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 import zstandard
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysort.llm.texts import utf8
+from staysort.session import stored
 
 #: A skippable frame with this magic number at the start of an archive holds its dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -42,6 +45,8 @@ def mark_revisits(records: DataFrame, key: str, payload: str, least_bytes: int =
         .where("n > 1")
         .drop("n")
     )
+    # Written out, so that Spark knows its size and can split the records of a very common payload.
+    firsts = stored(firsts, "first_payloads")
     other = F.col("refers_to").eqNullSafe(F.col(key))
     return named.join(firsts, "payload_digest", "left").withColumn("refers_to", F.when(~other, F.col("refers_to")))
 
@@ -73,6 +78,21 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
+def _shared_folder(spark: SparkSession, folder: str) -> str:
+    """`folder` in full, created if need be: without a scheme it is on Spark's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    return store.makeQualified(path).toString()
+
+
+def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path, and the path on it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(re.sub("^file:(//)?", "", uri))
+    return fs.FileSystem.from_uri(uri)
+
+
 def write_archives(records: DataFrame, folder: str, date: str) -> int:
     """Write `records` to `folder`, an archive for each partition, and return their number.
 
@@ -83,14 +103,15 @@ def write_archives(records: DataFrame, folder: str, date: str) -> int:
     renames at the end, so a task that runs twice leaves one archive.
     """
 
+    shared = _shared_folder(records.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_record(row, date) for batch in batches for row in batch.to_pylist())
         first = list(islice(rows, _SAMPLES))
         if not first:
             return
         task = TaskContext.get()
-        store, path = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
-        store.create_dir(path, recursive=True)
+        store, path = _open_store(shared)
         part, name = f"{path}/_{task.taskAttemptId()}", f"{path}/records-{task.partitionId():06d}.warc.zst"
         words = _dictionary([row[:_SAMPLE_BYTES] for row in first])
         packer = zstandard.ZstdCompressor(level=3, **({"dict_data": words} if words else {}))
@@ -112,27 +133,25 @@ def write_archives(records: DataFrame, folder: str, date: str) -> int:
     return chosen.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def _frames(data: memoryview) -> Iterator[bytes]:
+def _frames(archive: BinaryIO) -> Iterator[bytes]:
     """The content of each frame, with the dictionary of a leading skippable frame."""
-    at, words = 0, None
-    if len(data) >= 8 and struct.unpack_from("<I", data)[0] == DICTIONARY_MAGIC:
-        at = 8 + struct.unpack_from("<I", data, 4)[0]
-        content = bytes(data[8:at])
-        if len(content) < at - 8:
+    words, waiting = None, archive.read(8)
+    if len(waiting) == 8 and struct.unpack_from("<I", waiting)[0] == DICTIONARY_MAGIC:
+        size, waiting = struct.unpack_from("<I", waiting, 4)[0], b""
+        content = archive.read(size)
+        if len(content) < size:
             raise ValueError("the dictionary frame is cut short")
         if content.startswith(_FRAME_MAGIC):
             content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         words = zstandard.ZstdCompressionDict(content)
     unpacker = zstandard.ZstdDecompressor(**({"dict_data": words} if words else {}))
-    while at < len(data):
+    while waiting := waiting or archive.read(_CHUNK):
         frame, parts = unpacker.decompressobj(), []
         while not frame.eof:
-            if at >= len(data):
+            if not (waiting := waiting or archive.read(_CHUNK)):
                 raise ValueError("the last frame is cut short")
-            chunk = data[at : at + _CHUNK]
-            parts.append(frame.decompress(chunk))
-            at += len(chunk)
-        at -= len(frame.unused_data)
+            parts.append(frame.decompress(waiting))
+            waiting = frame.unused_data
         yield b"".join(parts)
 
 
@@ -180,30 +199,32 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Headers, lengths and SHA-256 digests are checked. A record that fails gives a row with an
     `error`; where the compressed data itself is damaged, one such row stands for the rest of
     the archive. A revisit has the length and digest of the payload it refers to, and a null
-    payload. Archives are read whole, one at a time in a task.
+    payload. Archives are streamed: a task holds one record and some 16 MB of rows at a time.
     """
     schema = pa.schema([(name, pa.int64() if name == "payload_bytes" else pa.binary() if name == "payload" else pa.string())
                         for name in re.findall(r"(\w+) (?:string|long|binary)", _READ)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                rows, size = [], 0
-                for row in _rows(memoryview(content.as_buffer())):
-                    rows.append({"archive": archive, **row})
-                    size += row.get("payload_bytes") or 0
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            store, path = _open_store(name)
+            rows, size = [], 0
+            with store.open_input_stream(path, compression=None) as archive:
+                for row in _rows(archive):
+                    rows.append({"archive": name, **row})
+                    size += (row.get("payload_bytes") or 0) + _CHUNK // 16
                     if size > 1 << 24:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
-                yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
+    # Only the names are read here, but the files' sizes still decide how many a task gets.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return files.select("path", "content").mapInArrow(read, _READ)
+    return files.select("path").mapInArrow(read, _READ)
 
 
-def _rows(data: memoryview) -> Iterator[dict]:
+def _rows(archive: BinaryIO) -> Iterator[dict]:
     try:
-        for record in _frames(data):
+        for record in _frames(archive):
             try:
                 yield _parse(record)
             except ValueError as wrong:
