@@ -56,13 +56,23 @@ def _by_owner(prints: pd.Series, owners: int) -> list[tuple[int, np.ndarray, np.
     return [(int(o), values[owner == o] // owners, counts[owner == o] > 1) for o in np.unique(owner)]
 
 
+def _hash_table(values: np.ndarray) -> list[np.ndarray]:
+    """The values by their low bits, about four in each place; there are 2^k places."""
+    slots = 1 << max(0, len(values) // 4).bit_length()
+    slot = values & (slots - 1)
+    order = np.argsort(slot, kind="stable")
+    return np.split(values[order], np.searchsorted(slot[order], np.arange(1, slots)))
+
+
 def _plain(text: Column) -> Column:
     """The text with each run of ASCII white space as one space."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
 def suspected_copies(prints: DataFrame, owners: int) -> DataFrame:
-    """Fingerprints that occur more than once, as one array `suspects` for each `part`.
+    """Fingerprints that occur more than once, as one hash table `suspects` for each `part`.
+
+    The table is an array of 2^k short arrays; a fingerprint is in the one that its low k bits name.
 
     `prints` has the columns part and print. What an owner receives is one message for each
     partition at most, so a text that a third of the rows share weighs no more than others.
@@ -93,12 +103,12 @@ def suspected_copies(prints: DataFrame, owners: int) -> DataFrame:
             v[np.unpackbits(np.frombuffer(bitmaps[o], np.uint8), count=len(v)).astype(bool)] * owners + o
             for o, v, _ in _by_owner(rows["print"], owners)
         ]
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "suspects": [np.concatenate(found)]})
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "suspects": [_hash_table(np.concatenate(found))]})
 
     messages = prints.groupBy("part").applyInPandas(send, _MESSAGE)
     replies = messages.groupBy("owner").applyInPandas(answer, "part int, owner int, bitmap binary")
     pairs = prints.groupBy("part").cogroup(replies.groupBy("part"))
-    return pairs.applyInPandas(receive, "part int, suspects array<bigint>")
+    return pairs.applyInPandas(receive, "part int, suspects array<array<bigint>>")
 
 
 def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,13 +132,16 @@ def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.sha2("plain", 256).alias("sha"),
     )
     # Bucketed by partition, the documents can meet their partition's suspects without a shuffle.
+    # Spark only reads buckets through its catalog; the entry goes as soon as the table is open.
     table = f"exact_duplicates_{uuid.uuid4().hex}"
     path = work_dir(spark, "exact_duplicates")
     staged.write.bucketBy(buckets, "part").option("path", path).saveAsTable(table)
     staged = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
     suspects = stored(suspected_copies(staged.select("part", "print"), buckets), "suspected_copies")
+    slot = F.col("print").bitwiseAND(F.size("suspects").cast("long") - 1).cast("int")
     marked = staged.join(suspects.hint("shuffle_hash"), "part", "left").withColumn(
-        "suspect", F.coalesce(F.array_contains("suspects", F.col("print")), F.lit(False))
+        "suspect", F.coalesce(F.array_contains(F.col("suspects")[slot], F.col("print")), F.lit(False))
     )
     own = F.col(f"row.{key}")
     order = F.struct(own.isNull().alias("missing"), own.alias("key"), F.col("place").alias("place"))
