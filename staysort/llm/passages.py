@@ -30,6 +30,7 @@ from staysort.session import stored
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_SECOND_BASE = 0xD1B54A32D192ED03
 #: A phrase has eight words: with one byte of each word's hash, it is a 64-bit number.
 _PHRASE = 8
 #: About as many phrases go into one automaton, which takes some 100 MB.
@@ -41,15 +42,21 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, np.uint64(base))]))
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, width: int, base: int = _BASE) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive word hashes, in time linear in the words."""
-    up, down = _powers(_BASE, len(words)), _powers(_INVERSE, len(words))
+    up, down = _powers(base, len(words)), _powers(pow(base, -1, 1 << 64), len(words))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words * down[:-1], dtype=np.uint64)])
     mixed = (sums[width:] - sums[:-width]) * up[: len(words) - width + 1]
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def window_checks(words: np.ndarray, width: int) -> np.ndarray:
+    """32 further bits for every window. Among 10^12 different windows, two that agree in all 96
+    bits turn up with odds of 1 to 100,000; in 64 bits alone, tens of thousands would."""
+    return window_hashes(words, width, _SECOND_BASE).view(np.int64).astype(np.int32)
+
+
 def _word_hashes(data: bytes) -> np.ndarray:
     words = data.split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -100,11 +107,11 @@ def _stream_shards(width: int):
     """A function of batches in which a shard's phrases come right before its documents."""
 
     def batch(found: list[tuple]) -> pa.RecordBatch:
-        docs, prints, places, hashes = zip(*found, strict=True)
+        docs, prints, places, hashes, checks = zip(*found, strict=True)
         sizes = [len(own) for own in places]
         columns = [np.repeat(np.array(docs, np.int64), sizes), np.repeat(np.array(prints, np.int32), sizes)]
-        columns += [np.concatenate(places).astype(np.int32), np.concatenate(hashes).view(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "print", "place", "window"])
+        columns += [np.concatenate(places).astype(np.int32), np.concatenate(hashes).view(np.int64), np.concatenate(checks)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "print", "place", "window", "check"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled, automaton, found, waiting = None, None, [], 0
@@ -116,7 +123,8 @@ def _stream_shards(width: int):
                 elif shard == compiled and len(words := _word_hashes(text.as_py())) >= width:
                     places = candidate_windows(words, automaton, width)
                     if len(places):
-                        found.append((doc.as_py(), mark.as_py(), places, window_hashes(words, width)[places]))
+                        hashes, checks = window_hashes(words, width)[places], window_checks(words, width)[places]
+                        found.append((doc.as_py(), mark.as_py(), places, hashes, checks))
                         waiting += len(places)
                 if waiting > _CANDIDATES_PER_BATCH:
                     yield batch(found)
@@ -162,13 +170,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     windows = (
         streamed.repartition("shard")
         .sortWithinPartitions("shard", F.col("phrases").isNull())
-        .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long")
+        .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long, check int")
     )
     windows = stored(windows, "windows")
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     # Written out, so that the join can split the rows of a window that very many documents share.
-    firsts = stored(firsts.select("window", "first"), "first_windows")
-    again = windows.join(firsts, "window").where("doc > first")
+    firsts = stored(firsts.select("window", "check", "first"), "first_windows")
+    again = windows.join(firsts, ["window", "check"]).where("doc > first")
     places = again.groupBy("doc", "print").agg(F.collect_set("place").alias("places"))
 
     def remove(data: bytes, places: list[int] | None) -> tuple[int, int, str]:
