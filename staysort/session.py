@@ -49,12 +49,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return done
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """Write `df` as Parquet to a fresh work folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read. Each later use reads only the
-    columns it needs, and Spark knows the table's size when it plans a join.
+    columns it needs, and Spark knows the table's size when it plans a join. `compression` names a
+    codec other than the session's.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
