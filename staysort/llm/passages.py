@@ -52,9 +52,9 @@ def window_hashes(words: np.ndarray, width: int, base: int = _BASE) -> np.ndarra
 
 
 def window_checks(words: np.ndarray, width: int) -> np.ndarray:
-    """32 further bits for every window. Among 10^12 different windows, two that agree in all 96
-    bits turn up with odds of 1 to 100,000; in 64 bits alone, tens of thousands would."""
-    return window_hashes(words, width, _SECOND_BASE).view(np.int64).astype(np.int32)
+    """24 further bits for every window. Among 10^12 different windows, two that agree in all 88
+    bits turn up with odds of 1 to 600; in 64 bits alone, tens of thousands would."""
+    return (window_hashes(words, width, _SECOND_BASE) >> np.uint64(40)).astype(np.int32)
 
 
 def _word_hashes(data: bytes) -> np.ndarray:
@@ -157,7 +157,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return (np.unique(named_phrases(words, width)).view(np.int64).tolist() if len(words) >= width else [],)
 
     named_by = named.select("doc", "print", per_text(name, "phrases array<bigint>")(utf8("text")).alias("made"))
-    named_by = stored(named_by.select("doc", "print", F.explode("made.phrases").alias("phrase")), "phrases")
+    named_by = stored(named_by.select("doc", "print", F.explode("made.phrases").alias("phrase")), "phrases", "zstd")
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), named_by.count() // PHRASES_PER_SHARD)
     shard = F.pmod(F.hash("doc", "print"), F.lit(shards)).alias("shard")
     recurring = named_by.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
@@ -172,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         .sortWithinPartitions("shard", F.col("phrases").isNull())
         .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long, check int")
     )
-    windows = stored(windows, "windows")
+    windows = stored(windows, "windows", "zstd")
     firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     # Written out, so that the join can split the rows of a window that very many documents share.
     firsts = stored(firsts.select("window", "check", "first"), "first_windows")
