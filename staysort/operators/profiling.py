@@ -327,10 +327,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         n = mf.T @ mf
         safe = np.maximum(n, 1)
         mean = x0.T @ mf / safe
-        squares = np.maximum((x0 * x0).T @ mf - n * mean * mean, 0.0)
+        raw = (x0 * x0).T @ mf
+        squares = np.maximum(raw - n * mean * mean, 0.0)
         products = x0.T @ x0 - n * mean * mean.T
-        low = np.array([np.where(m[:, [b]] & m, x, np.inf).min(axis=0) for b in range(x.shape[1])]).T
-        high = np.array([np.where(m[:, [b]] & m, x, -np.inf).max(axis=0) for b in range(x.shape[1])]).T
+        # A clear variance says that a column varies. Only where rounding could feign or hide a small
+        # one are the values themselves looked at.
+        low, high = np.where(n > 0, -np.inf, np.inf), np.where(n > 0, np.inf, -np.inf)
+        doubtful = (n > 0) & (squares <= 1e-8 * raw)
+        for b in np.flatnonzero(doubtful.any(axis=0)):
+            columns = np.flatnonzero(doubtful[:, b])
+            values = x[np.ix_(m[:, b], columns)]
+            low[columns, b], high[columns, b] = np.nanmin(values, axis=0), np.nanmax(values, axis=0)
         return n, mean, mean.T, squares, squares.T, products, low, high
 
     # The helpers are nested so that the task closure carries them by value.
