@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,24 @@ def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame
     columns it needs, and Spark knows the table's size when it plans a join. `compression` names a
     codec other than the session's.
     """
-    path = work_dir(df.sparkSession, job)
+    return _written(df, work_dir(df.sparkSession, job), compression)
+
+
+@contextmanager
+def passing(df: DataFrame, job: str, compression: str | None = None) -> Iterator[DataFrame]:
+    """`stored` for a table that is only read inside the `with` block, and removed after it.
+
+    What is made from the table has to be written or collected before the block ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    try:
+        yield _written(df, path, compression)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str, compression: str | None) -> DataFrame:
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
