@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staysort.llm.texts import per_text, utf8
-from staysort.session import stored
+from staysort.session import passing, stored
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -135,6 +135,25 @@ def _stream_shards(width: int):
     return run
 
 
+def _candidates(named: DataFrame, named_by: DataFrame, width: int) -> DataFrame:
+    """Every window that names a phrase which two documents name, with its document and place."""
+    partitions = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(partitions, named_by.count() // PHRASES_PER_SHARD)
+    shard = F.pmod(F.hash("doc", "print"), F.lit(shards)).alias("shard")
+    recurring = named_by.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
+    compiled = (
+        named_by.select("phrase", shard).distinct().join(recurring, "phrase")
+        .groupBy("shard").agg(F.collect_list("phrase").alias("phrases"))
+        .selectExpr("shard", "phrases", "null as doc", "null as print", "null as text")
+    )
+    streamed = compiled.union(named.select(shard, F.lit(None), "doc", "print", utf8("text")))
+    return (
+        streamed.repartition("shard")
+        .sortWithinPartitions("shard", F.col("phrases").isNull())
+        .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long, check int")
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
     """Remove each word inside a window that also starts in a document with a smaller key.
 
@@ -157,22 +176,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return (np.unique(named_phrases(words, width)).view(np.int64).tolist() if len(words) >= width else [],)
 
     named_by = named.select("doc", "print", per_text(name, "phrases array<bigint>")(utf8("text")).alias("made"))
-    named_by = stored(named_by.select("doc", "print", F.explode("made.phrases").alias("phrase")), "phrases", "zstd")
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), named_by.count() // PHRASES_PER_SHARD)
-    shard = F.pmod(F.hash("doc", "print"), F.lit(shards)).alias("shard")
-    recurring = named_by.groupBy("phrase").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("phrase")
-    compiled = (
-        named_by.select("phrase", shard).distinct().join(recurring, "phrase")
-        .groupBy("shard").agg(F.collect_list("phrase").alias("phrases"))
-        .selectExpr("shard", "phrases", "null as doc", "null as print", "null as text")
-    )
-    streamed = compiled.union(named.select(shard, F.lit(None), "doc", "print", utf8("text")))
-    windows = (
-        streamed.repartition("shard")
-        .sortWithinPartitions("shard", F.col("phrases").isNull())
-        .mapInArrow(_stream_shards(width), "doc long, print int, place int, window long, check int")
-    )
-    windows = stored(windows, "windows", "zstd")
+    named_by = named_by.select("doc", "print", F.explode("made.phrases").alias("phrase"))
+    with passing(named_by, "phrases", "zstd") as named_by:
+        windows = stored(_candidates(named, named_by, width), "windows", "zstd")
     firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     # Written out, so that the join can split the rows of a window that very many documents share.
     firsts = stored(firsts.select("window", "check", "first"), "first_windows")
