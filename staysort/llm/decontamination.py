@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -17,53 +17,81 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOUND = "n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
 
 
+class _Windows:
+    """The benchmark n-grams of one length: sorted hashes, a place of each and the items that have it."""
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, items: np.ndarray, size: int):
+        self.size = size
+        for seed in count():
+            # Drawn again until different wordings have different hashes, so one place speaks for a hash.
+            self.factors = np.random.default_rng(seed).integers(1, 1 << 62, size, np.int64) | 1
+            hashes = self.hashes(ids, starts)
+            order = np.lexsort([items, hashes])
+            self.known, first, copies = np.unique(hashes[order], return_index=True, return_counts=True)
+            self.places = starts[order[first]]
+            if self.same_words(ids, starts[order], ids, np.repeat(self.places, copies)).all():
+                break
+        self.items, self.bounds = items[order], np.append(first, len(order))
+
+    def hashes(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(starts), np.int64)
+        for i, factor in enumerate(self.factors):
+            total += (ids[starts + i] + np.int64(1)) * factor
+        return total
+
+    def same_words(self, ids: np.ndarray, starts: np.ndarray, others: np.ndarray, places: np.ndarray) -> np.ndarray:
+        same = np.ones(len(starts), bool)
+        for i in range(self.size):
+            same &= ids[starts + i] == others[places + i]
+        return same
+
+
 class BenchmarkGrams:
     """The word n-grams of benchmark items: a hash set for scanning, the wording to verify hits.
 
-    An item of fewer than `width` words, but not none, is one n-gram of its own length.
+    An item of fewer than `width` words, but not none, is one n-gram of its own length. All but
+    the distinct words are number arrays, some 20 bytes a benchmark word.
     """
 
     def __init__(self, items: list[Row], width: int):
-        self.width = width
         self.words: dict[bytes, int] = {}
-        self.owners: dict[bytes, set[str]] = {}
-        self.short: dict[int, set[int]] = {}
-        factors = np.random.default_rng(13).integers(1, 1 << 62, width, np.int64) | 1
-        self.factors = factors
-        hashes = set()
+        self.names = [item["item"] for item in items]
+        texts = []
         for item in items:
             words = folded_words(item["text"])
-            ids = [self.words.setdefault(w, len(self.words)) for w in words]
-            size = min(width, len(words))
-            for start in range(len(words) - size + 1 if words else 0):
-                self.owners.setdefault(b" ".join(words[start : start + size]), set()).add(item["item"])
-            if 0 < size < width:
-                self.short.setdefault(ids[0], set()).add(size)
-            elif words:
-                hashes.update(self.hashes(np.array(ids), np.arange(len(ids) - width + 1)).tolist())
-        self.known = np.array(sorted(hashes), np.int64)
-        self.opens_short = np.zeros(len(self.words) + 1, bool)  # the last place: unknown words
-        self.opens_short[list(self.short)] = True
-
-    def hashes(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(starts), np.int64)
-        for i, factor in enumerate(self.factors):
-            total += (ids[starts + i] + 1) * factor
-        return total
-
-    def hits(self, words: list[bytes]) -> list[tuple[int, int, set[str]]]:
-        """(start, stop, items) of every place where an n-gram stands, checked word for word."""
-        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        places = [(int(i), size) for i in np.flatnonzero(self.opens_short[ids]) for size in self.short[int(ids[i])]]
-        if len(self.known) and len(ids) >= self.width:
+            texts.append(np.fromiter((self.words.setdefault(w, len(self.words)) for w in words), np.int32, len(words)))
+        self.ids = np.concatenate([np.zeros(0, np.int32), *texts])
+        lengths = np.array([len(text) for text in texts], np.int64)
+        ends = np.cumsum(lengths)
+        sizes = np.minimum(lengths, width)
+        self.tables = []
+        for size in np.unique(sizes[sizes > 0]):
+            own = np.flatnonzero(sizes == size)
+            windows = lengths[own] - size + 1
+            within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            starts = np.repeat(ends[own] - lengths[own], windows) + within
+            self.tables.append(_Windows(self.ids, starts.astype(np.int32), np.repeat(own, windows).astype(np.int32), int(size)))
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """(start, stop) of every place where an n-gram stands, checked word for word, and the items found."""
+        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int32, len(words))
+        unknown = np.concatenate([[0], np.cumsum(ids < 0)])
+        spans, names = [], set()
+        for table in self.tables:
+            size = table.size
             # Only a stretch of known words can hold an n-gram.
-            unknown = np.concatenate([[0], np.cumsum(ids < 0)])
-            starts = np.flatnonzero(unknown[self.width :] == unknown[: -self.width])
-            found = self.hashes(ids, starts)
-            near = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-            places += [(int(i), self.width) for i in starts[self.known[near] == found]]
-        windows = ((i, i + size, self.owners.get(b" ".join(words[i : i + size]))) for i, size in places)
-        return [window for window in windows if window[2]]
+            starts = np.flatnonzero(unknown[size:] == unknown[:-size])
+            if not len(starts):
+                continue
+            hashes = table.hashes(ids, starts)
+            near = np.minimum(np.searchsorted(table.known, hashes), len(table.known) - 1)
+            hit = table.known[near] == hashes
+            starts, near = starts[hit], near[hit]
+            hit = table.same_words(ids, starts, self.ids, table.places[near])
+            spans += [(start, start + size) for start in starts[hit].tolist()]
+            for gram in np.unique(near[hit]):
+                names.update(self.names[i] for i in table.items[table.bounds[gram] : table.bounds[gram + 1]])
+        return spans, names
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -101,8 +129,9 @@ def find_contamination(
     """Mark the words of every whole text that stand inside an n-gram of a benchmark item.
 
     Adds n_words, n_hit, n_items (items found), items_sha256 (of their ids as sorted,
-    comma-joined strings), contaminated (at least one word in `one_in` is hit, and one at least) and spans (the hit word ranges). A null or empty text has no words and is clean;
-    an empty benchmark leaves every text clean; a null item id counts as an empty string.
+    comma-joined strings), contaminated (at least one word in `one_in` is hit, and one at least)
+    and spans (the hit word ranges). A null or empty text has no words and is clean; an empty
+    benchmark leaves every text clean; a null item id counts as an empty string.
 
     The n-grams are broadcast. A benchmark of more than `broadcast_bytes` is taken in slices
     of about that size, one pass over the documents for each, so memory stays bounded.
@@ -120,9 +149,7 @@ def find_contamination(
 
         def scan(data: bytes, before: dict | None, grams=grams) -> tuple[int, list, list]:
             words = folded_words(data)
-            hits = grams.value.hits(words)
-            spans = [(start, stop) for start, stop, _ in hits]
-            names = set().union(*(names for *_, names in hits))
+            spans, names = grams.value.find(words)
             if before:
                 spans += [(s["start"], s["stop"]) for s in before["spans"]]
                 names.update(before["items"])

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import re
 from zlib import crc32
@@ -9,9 +10,10 @@ from zlib import crc32
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from staysort.llm.decontamination import find_contamination, remove_contamination
+from staysort.llm.decontamination import BenchmarkGrams, find_contamination, remove_contamination
 from staysort.llm.languages import identify_languages, learn_dictionaries
 from staysort.llm.licenses import WordAutomaton, scan_licenses
 from staysort.llm.packing import pack_documents, plan_sequences
@@ -132,6 +134,16 @@ def test_contamination_matches_brute_force(spark):
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_shared_benchmark_takes_little_more_than_its_text():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"word{i}" for i in rng.zipf(1.2, 200) % 50_000) for _ in range(1_000)]
+    grams = BenchmarkGrams([Row(item=str(i), text=text.encode()) for i, text in enumerate(texts)], 13)
+    assert len(pickle.dumps(grams)) < 6 * sum(map(len, texts))
+    words = f"before {texts[7]} after".encode().split()
+    spans, names = grams.find(words)
+    assert names == {"7"} and (min(spans)[0], max(spans)[1]) == (1, 201)
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the “Software”), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -272,6 +284,8 @@ def test_toxicity_on_held_out_texts(spark):
     scored = score_toxicity(asked, model).collect()
     assert len(scored) == 202 and all(0 <= r["score"] <= 1 for r in scored)
     assert sum(r["predicted"] == r["toxic"] for r in scored) >= 196
+    few = train_toxicity(train, coordinates=5_000)
+    assert 0 < len(few[0]) < len(places)
 
 
 PAGES = [(i, f"http://host/{i} \r\n", html) for i, html in enumerate(["é" * 80, "é" * 80, "short", "short", None, "x" * 100, "x" * 100])]
