@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysort.llm.texts import folded_words, per_text, utf8, with_fields
+from staysort.llm.texts import add_per_text, folded_words, per_text, utf8, with_fields
 
 #: Words are hashed into the first half of the coordinates, pairs into the second; the last
 #: coordinate is the intercept.
@@ -63,20 +63,25 @@ class FtrlProximal:
 
 
 def train_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", epochs: int = 8
+    labelled: DataFrame, text: str = "text", label: str = "toxic", epochs: int = 8, coordinates: int = 40_000_000
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit on `labelled`, a bounded sample: online learning passes its rows through one task.
 
+    The tasks that read the texts also extract their features, so only coordinates, four bytes
+    each, reach that one task. It learns from rows in the order of a hash of their texts, as
+    many as have `coordinates` features together; very long texts thus cannot exhaust it.
+
     Returns the coordinates and values of the weights that L1 has not set to zero, at most
     DIMENSIONS + 1. Rows without a label teach nothing; without any row all scores are 0.5.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [
-            (np.append(np.unique(features(data.as_py())), np.int32(DIMENSIONS)), toxic.as_py())
-            for batch in batches
-            for data, toxic in zip(batch["text"], batch["label"], strict=True)
-        ]
+        rows, seen = [], 0
+        for batch in batches:
+            for places, toxic in zip(batch["text"], batch["label"], strict=True):
+                seen += len(places)
+                if seen <= coordinates:
+                    rows.append((np.append(places.values.to_numpy(), np.int32(DIMENSIONS)), toxic.as_py()))
         model, order = FtrlProximal(), np.random.default_rng(7)
         for _ in range(epochs):
             for i in order.permutation(len(rows)):
@@ -86,7 +91,10 @@ def train_toxicity(
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["place", "weight"])
 
     sample = labelled.select(utf8(text).alias("text"), F.col(label).cast("int").alias("label")).where("label is not null")
-    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label")
+    sample = sample.withColumn("ticket", F.xxhash64("text"))
+    # The coordinates take the place of the texts.
+    featured = add_per_text(sample, lambda data: (np.unique(features(data)),), "text array<int>", "text", step=20)
+    ordered = featured.repartition(1).sortWithinPartitions("ticket", "label")
     found = ordered.mapInArrow(fit, "place long, weight double").toArrow()
     return found["place"].to_numpy(), found["weight"].to_numpy()
 
