@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,5 +78,13 @@ def passing(df: DataFrame, job: str, compression: str | None = None) -> Iterator
 
 
 def _written(df: DataFrame, path: str, compression: str | None) -> DataFrame:
-    df.write.parquet(path, compression=compression)
+    """Once the table is there, nothing reads the shuffle files behind it, so Spark removes them
+    at once and not only when the driver next collects garbage."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_CONF)
+    conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
