@@ -154,6 +154,12 @@ def _candidates(named: DataFrame, named_by: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _first_documents(windows: DataFrame) -> DataFrame:
+    """The document with the smallest key for each window that two documents have."""
+    ends = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    return ends.where("first < last").select("window", "check", "first")
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
     """Remove each word inside a window that also starts in a document with a smaller key.
 
@@ -177,13 +183,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     named_by = named.select("doc", "print", per_text(name, "phrases array<bigint>")(utf8("text")).alias("made"))
     named_by = named_by.select("doc", "print", F.explode("made.phrases").alias("phrase"))
-    with passing(named_by, "phrases", "zstd") as named_by:
-        windows = stored(_candidates(named, named_by, width), "windows", "zstd")
-    firsts = windows.groupBy("window", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    # Written out, so that the join can split the rows of a window that very many documents share.
-    firsts = stored(firsts.select("window", "check", "first"), "first_windows")
-    again = windows.join(firsts, ["window", "check"]).where("doc > first")
-    places = again.groupBy("doc", "print").agg(F.collect_set("place").alias("places"))
+    with (
+        passing(named_by, "phrases", "zstd") as named_by,
+        passing(_candidates(named, named_by, width), "windows", "zstd") as windows,
+        # Written out, so that the join can split the rows of a window that very many documents share.
+        passing(_first_documents(windows), "first_windows") as firsts,
+    ):
+        again = windows.join(firsts, ["window", "check"]).where("doc > first")
+        places = stored(again.groupBy("doc", "print").agg(F.collect_set("place").alias("places")), "repeated_places")
 
     def remove(data: bytes, places: list[int] | None) -> tuple[int, int, str]:
         words = data.split()
