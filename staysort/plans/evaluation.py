@@ -32,11 +32,9 @@ def ndcg_random(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def ndcg_by_random_bool(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Displayed and random-order NDCG@k, for randomly and normally ordered lists."""
     df = _labelled(spark, data_dir)
-    per = search_ndcg(df, "label", displayed_order(), k=k, with_random=True)
-    group = df.groupBy("srch_id").agg(F.min("random_bool").alias("random_bool"))
+    per = search_ndcg(df, "label", displayed_order(), k=k, with_random=True, traits=["random_bool"])
     return (
-        per.join(group, "srch_id")
-        .groupBy("random_bool")
+        per.groupBy("random_bool")
         .agg(
             F.count(F.lit(1)).alias("searches"),
             F.avg("ndcg").alias("ndcg_displayed"),
