@@ -180,3 +180,36 @@ def test_boosting_resumes_after_a_stop(spark, data_root, scratch_dir):
     assert len(saved.history) == 2 and not saved.done
     resumed = L.fit(train, valid, params, path)
     assert resumed.done and resumed.history == pytest.approx(whole.history, abs=1e-12)
+
+
+def test_a_round_sums_the_gradients_of_its_drawn_queries(spark):
+    """The sums over all bins of a feature are those of gradients worked out row by row."""
+    rng = np.random.default_rng(5)
+    rows = [(q, float(i == q % 4), [float(rng.integers(0, 9)), float(i)]) for q in range(60) for i in range(4)]
+    data = spark.createDataFrame(rows, "qid long, label double, features array<double>")
+    params = L.LambdaMARTParams(max_bins=8)
+    blocks = L._Blocks(data, L.FitState(params={}, cuts=L.feature_cuts(data, 8)), params)
+    turn = 3
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), F.lit(turn), "qid"), F.lit(1_000_000)) < 500_000
+    order = F.xxhash64("qid", "label", "features")
+    drawn = data.where(draw).orderBy("qid", order).toPandas()
+    query = np.unique(drawn["qid"], return_inverse=True)[1]
+    pull, weight = L.gradients(np.zeros(len(drawn)), 2 ** drawn["label"].to_numpy() - 1, query, 5)
+    bins = np.searchsorted(blocks.cuts[1], drawn["features"].str[1])
+    found = blocks.histograms(blocks.pulled([1], turn), 0.0, [0])[0][0]
+    for at, values in enumerate((np.rint(pull / L.UNIT), np.rint(weight / L.UNIT), np.ones(len(drawn)))):
+        assert found[:, at].tolist() == np.bincount(bins, values, 8).tolist()
+    blocks.remove()
+
+
+def test_scoring_plans_do_not_grow_with_the_trees(spark):
+    leaf = L.TreeNode(leaf=0, value=0.25), L.TreeNode(leaf=1, value=-1.0)
+    trees = [L.TreeNode(feature=i % 2, threshold=i / 10, left=leaf[0], right=leaf[1]) for i in range(1500)]
+    rows = [([3.0, 70.0],), ([None, 0.0],), ([float("nan"), 150.0],)]
+    scored = L.score(spark.createDataFrame(rows, "features array<double>"), L.Ensemble(0.5, trees))
+    assert len(scored._jdf.queryExecution().optimizedPlan().toString()) < 2000
+    # Missing values and NaN go right.
+    expected = [
+        sum(0.5 * (0.25 if x[i % 2] is not None and x[i % 2] <= i / 10 else -1.0) for i in range(1500)) for (x,) in rows
+    ]
+    assert [r["score"] for r in scored.collect()] == pytest.approx(expected)
