@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from staysort.operators.rates import BOOKED_FILL, CLICKED_FILL
 
 
+#: A task that sorts so many rows in several ways fills a few hundred MB.
+TASK_ROWS = 100_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """`df`, which has about `rows` rows, dealt out by `keys` at about TASK_ROWS rows a task.
+
+    Left to itself, adaptive execution joins partitions up to a compressed size. A log compresses so
+    well that such a partition can take gigabytes once its rows are sorted.
+    """
+    return df.repartition(1 + rows // TASK_ROWS, *keys)
+
+
 def place_in_list(value: str, query: str = "srch_id") -> Column:
     """The share of the list's present values below this one, equal ones counting half.
 

@@ -34,7 +34,8 @@ def list_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def placed(log: DataFrame, name: str) -> DataFrame:
         places = [context.place_in_list(column).alias(feature) for feature, column in LIST_FEATURES.items()]
-        return log.select(F.lit(name).alias("log"), "srch_id", "prop_id", *places)
+        lists = context.spread(log.select("srch_id", "prop_id", *LIST_FEATURES.values()), log.count(), "srch_id")
+        return lists.select(F.lit(name).alias("log"), "srch_id", "prop_id", *places)
 
     return placed(tables.impressions(spark, data_dir), "train").unionByName(
         placed(tables.holdout(spark, data_dir), "holdout")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from staysort.operators import context
-from staysort.plans import backtest
+from staysort.plans import backtest, tables
+from staysort.plans.context import list_relative_features
+from support import normalise
 
 
 def test_place_in_list(spark):
@@ -82,3 +84,13 @@ def test_monthly_backtest_learns_from_earlier_months_only(spark, data_root, scra
     # April changes nothing about March.
     (alone,) = results(date(2025, 4, 1))
     assert tuple(alone)[:2] == tuple(march)[:2]
+
+
+def test_lists_are_dealt_out_by_their_number_of_rows(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    whole = list_relative_features(spark, folder)
+    monkeypatch.setattr(context, "TASK_ROWS", 100)
+    dealt = list_relative_features(spark, folder)
+    n = sum(1 + log(spark, folder).count() // 100 for log in (tables.impressions, tables.holdout))
+    assert dealt.rdd.getNumPartitions() == n
+    assert normalise(dealt.collect()) == normalise(whole.collect())
