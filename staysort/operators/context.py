@@ -45,18 +45,23 @@ def rates_before_search(log: DataFrame) -> DataFrame:
     over as many groups as it has days. A hotel without history gets the usual percentages.
     """
     counts = ["impressions", "bookings", "clicks"]
-    at_start = log.withColumn("at", F.min("date_time").over(Window.partitionBy("srch_id")))
+    log = log.select("srch_id", "prop_id", "date_time", "booking_bool", "click_bool")
+    rows = log.count()
+    searches = spread(log.select("srch_id", "prop_id", "date_time"), rows, "srch_id")
+    at_start = searches.withColumn("at", F.min("date_time").over(Window.partitionBy("srch_id")))
     asked = at_start.groupBy("srch_id", "prop_id").agg(F.min("at").alias("at"))
-    shown = log.where("date_time is not null").groupBy("prop_id", F.col("date_time").alias("at")).agg(
+    dated = spread(log.where("date_time is not null"), rows, "prop_id", "date_time")
+    shown = dated.groupBy("prop_id", F.col("date_time").alias("at")).agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count_if(F.col("booking_bool") == 1).alias("bookings"),
         F.count_if(F.col("click_bool") == 1).alias("clicks"),
     )
     # At equal times a question comes before the rows shown, so that it does not count them.
-    both = (
+    both = spread(
         asked.withColumn("is_shown", F.lit(False))
         .unionByName(shown.withColumn("is_shown", F.lit(True)), allowMissingColumns=True)
-        .withColumn("day", F.to_date("at"))
+        .withColumn("day", F.to_date("at")),
+        2 * rows, "prop_id", "day",
     )
     in_day = Window.partitionBy("prop_id", "day").orderBy("at", "is_shown").rowsBetween(Window.unboundedPreceding, 0)
     earlier_days = Window.partitionBy("prop_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -94,3 +94,14 @@ def test_lists_are_dealt_out_by_their_number_of_rows(spark, data_root, monkeypat
     n = sum(1 + log(spark, folder).count() // 100 for log in (tables.impressions, tables.holdout))
     assert dealt.rdd.getNumPartitions() == n
     assert normalise(dealt.collect()) == normalise(whole.collect())
+
+
+def test_hotel_histories_are_dealt_out_by_their_number_of_rows(spark, monkeypatch):
+    rows = [(q, h, datetime(2025, 3, 1 + q % 20), int(h == 1), 0) for q in range(60) for h in range(5)]
+    log = spark.createDataFrame(rows, "srch_id long, prop_id long, date_time timestamp_ntz, booking_bool int, click_bool int")
+    whole = normalise(context.rates_before_search(log).collect())
+    monkeypatch.setattr(context, "TASK_ROWS", 50)
+    dealt = context.rates_before_search(log)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "prop_id" in plan and "day" in plan and ", 13), REPARTITION_BY_NUM" in plan and ", 7), REPARTITION_BY_NUM" in plan
+    assert normalise(dealt.collect()) == whole
