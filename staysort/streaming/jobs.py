@@ -162,6 +162,11 @@ def _day_totals(searches: DataFrame) -> DataFrame:
     )
 
 
+def _in_one_file(days: DataFrame) -> DataFrame:
+    """The few rows of `days` in one partition; the work behind them stays with many tasks."""
+    return days.repartition(1)
+
+
 def _append_finished_days(spark: SparkSession, table: str, lateness_days: int) -> None:
     """Append days that can no longer change (a full lateness period after the newest
     day seen) to the finished-days table, each day once even if a batch is replayed.
@@ -176,7 +181,7 @@ def _append_finished_days(spark: SparkSession, table: str, lateness_days: int) -
         last = finished_days_table(spark, table).agg(F.max("day")).first()[0]
         if last is not None:
             closed = closed.where(F.col("day") > last)
-    _day_totals(closed).coalesce(1).write.mode("append").parquet(f"{table}/finished_days")
+    _in_one_file(_day_totals(closed)).write.mode("append").parquet(f"{table}/finished_days")
 
 
 def finished_days_table(spark: SparkSession, table: str) -> DataFrame:

@@ -130,3 +130,15 @@ def test_stream_restarts_and_matches_batch(spark, data_root, scratch_dir, job):
         assert all(r.asDict() == days[r.day] for r in finished)
         newest = max(days)
         assert all((newest - r.day).days >= 22 for r in finished)
+
+
+def test_one_task_writes_finished_days_but_does_not_count_them(spark):
+    from staysort.streaming import jobs
+
+    rows = spark.range(100).selectExpr(
+        "id AS srch_id", "2L AS n_rows", "1L AS clicks", "0L AS bookings", "0L AS batch", "date'2025-03-01' AS day"
+    )
+    days = jobs._in_one_file(jobs._day_totals(rows))
+    assert days.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in days._jdf.queryExecution().executedPlan().toString()
+    assert [(r["searches"], r["n_rows"]) for r in days.collect()] == [(100, 200)]
