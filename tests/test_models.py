@@ -182,6 +182,19 @@ def test_boosting_resumes_after_a_stop(spark, data_root, scratch_dir):
     assert resumed.done and resumed.history == pytest.approx(whole.history, abs=1e-12)
 
 
+def test_rounds_are_judged_together_and_none_is_fitted_past_the_end(spark, data_root, monkeypatch):
+    train, valid = ranker.ranking_dataset(spark, f"{data_root}/sf0.001")
+    params = L.LambdaMARTParams(max_trees=30, patience=4, min_leaf=8, learning_rate=0.3)
+    passes, judge = [], L._Blocks.ndcg
+    monkeypatch.setattr(L._Blocks, "ndcg", lambda self, rounds: passes.append(rounds) or judge(self, rounds))
+    state = L.fit(train, valid, params)
+    assert len(state.trees) == len(state.history) == sum(passes) == min(30, state.best_round() + 4)
+    assert len(passes) < len(state.history)
+    # Judged one by one, the rounds have the same NDCG.
+    single = L.fit(train, valid, L.LambdaMARTParams(**{**state.params, "checkpoint_every": 1}))
+    assert single.history == pytest.approx(state.history, abs=1e-9) and passes[-1] == 1
+
+
 def test_a_round_sums_the_gradients_of_its_drawn_queries(spark):
     """The sums over all bins of a feature are those of gradients worked out row by row."""
     rng = np.random.default_rng(5)
