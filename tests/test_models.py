@@ -195,6 +195,17 @@ def test_rounds_are_judged_together_and_none_is_fitted_past_the_end(spark, data_
     assert single.history == pytest.approx(state.history, abs=1e-9) and passes[-1] == 1
 
 
+def test_a_fitted_ranker_is_accepted_without_parsing_features_again(spark, data_root, monkeypatch):
+    folder, params = f"{data_root}/sf0.001", L.LambdaMARTParams(max_trees=2, min_leaf=8)
+    valid = ranker.ranking_dataset(spark, folder)[1]
+    labels = ranker.validation_labels(spark, folder)
+    assert labels.exceptAll(valid.select("qid", "label")).count() == 0 and labels.count() == valid.count()
+    ranker.fit_ranker(spark, folder, params)
+    monkeypatch.setattr(L, "random_ndcg", lambda rows, k: -1.0)
+    monkeypatch.setattr(ranker, "ranking_dataset", lambda *_: pytest.fail("the whole dataset was prepared again"))
+    assert len(ranker.accepted_ranker(spark, folder, params).trees) >= 1
+
+
 def test_a_round_sums_the_gradients_of_its_drawn_queries(spark):
     """The sums over all bins of a feature are those of gradients worked out row by row."""
     rng = np.random.default_rng(5)
