@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staysort.operators.profiling import correlation_matrix
 from staysort.operators.rates import attach_rates_fitted
-from staysort.operators.sampling import NotEnoughRows, balance_searches
+from staysort.operators.sampling import NotEnoughRows, balance_searches, split_searches
 from staysort.plans.preparation import balance_size
 from staysort.sources.ranking_text import parse_ranking_lines
 from staysort.sources.sinks import current_table, replace_table
@@ -51,3 +51,11 @@ def test_small_fitted_rates_do_not_shuffle_the_log(spark):
     log = spark.range(1000).select((F.col("id") % 7).alias("prop_id"), F.lit(0).alias("booking_bool"), F.lit(1).alias("click_bool"))
     plan = attach_rates_fitted(log)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_rows_are_not_shuffled_to_learn_their_side(spark):
+    log = spark.range(1000).select((F.col("id") % 30).alias("srch_id"), "id")
+    sided = split_searches(log)
+    plan = sided._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {r["srch_id"] for r in sided.where("side = 'validation'").collect()} == {9, 18, 27}
