@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staysort.operators.profiling import correlation_matrix
 from staysort.operators.rates import attach_rates_fitted
 from staysort.operators.sampling import NotEnoughRows, balance_searches, split_searches
+from staysort.plans import ranker
 from staysort.plans.preparation import balance_size
 from staysort.sources.ranking_text import parse_ranking_lines
 from staysort.sources.sinks import current_table, replace_table
@@ -59,3 +60,17 @@ def test_rows_are_not_shuffled_to_learn_their_side(spark):
     plan = sided._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert {r["srch_id"] for r in sided.where("side = 'validation'").collect()} == {9, 18, 27}
+
+
+def test_few_ranking_lines_are_not_spread_over_many_tasks(spark, scratch_dir):
+    lines = [(f"{q % 2} qid:{q} 1:{q}\t2:0.5 \x0b\f\r# end",) for q in range(50)]
+    spark.createDataFrame(lines, "line string").write.parquet(f"{scratch_dir}/ranking_lines.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        train, valid = ranker.ranking_dataset(spark, scratch_dir)
+        assert train.rdd.getNumPartitions() < 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows = train.unionByName(valid).orderBy("qid").collect()
+    assert [(r["qid"], r["label"], r["features"][:3]) for r in rows] == [(q, q % 2, [q, 0.5, 0.0]) for q in range(50)]
