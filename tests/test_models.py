@@ -216,6 +216,13 @@ def test_a_fitted_ranker_is_accepted_without_parsing_features_again(spark, data_
     assert len(ranker.accepted_ranker(spark, folder, params).trees) >= 1
 
 
+def test_a_new_ranker_is_accepted_without_reading_the_lines_again(spark, data_root, monkeypatch):
+    params = L.LambdaMARTParams(max_trees=2, min_leaf=9)
+    monkeypatch.setattr(L, "random_ndcg", lambda rows, k: -1.0 if rows.select("qid", "label").count() else 2.0)
+    monkeypatch.setattr(ranker, "validation_labels", lambda *_: pytest.fail("the lines were read again"))
+    assert len(ranker.accepted_ranker(spark, f"{data_root}/sf0.001", params).trees) >= 1
+
+
 def test_a_round_sums_the_gradients_of_its_drawn_queries(spark):
     """The sums over all bins of a feature are those of gradients worked out row by row."""
     rng = np.random.default_rng(5)
