@@ -127,6 +127,7 @@ def test_only_the_first_places_of_a_query_are_ordered():
     values, query = np.array([1.0, 3.0, 3.0, 2.0, -5.0, 0.0, 0.0]), np.array([0, 0, 0, 0, 1, 2, 2])
     assert L.top_rows(values, query, 3).T.tolist() == [[1, 2, 3], [4, -1, -1], [5, 6, -1]]
     assert L.discounts(L.top_rows(values, query, 2), 7) == pytest.approx([0, 1, 1 / math.log2(3), 0, 1, 1, 1 / math.log2(3)])
+    assert L.top_rows(np.array([np.nan, 1.0, np.nan]), np.array([0, 0, 1]), 2).T.tolist() == [[1, -1], [-1, -1]]
     tree, features = (0, 3, (1, 5, 0.5, -0.25), 2.0), np.array([[1, 3, 4, 0], [5, 6, 0, 9]], np.uint8)
     assert L._steps(tree, features, 0.1).tolist() == (0.1 * L._evaluate(tree, features)).tolist()
     assert L._steps(0.5, features, 0.1) == 0.05
