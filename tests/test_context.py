@@ -1,11 +1,13 @@
 """Hand-worked rows for features beyond the single row and for judging rankings."""
 
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from staysort.operators import context
+from staysort.operators.ranking import rank_within_search
 from staysort.plans import backtest, tables
 from staysort.plans.context import list_relative_features
 from support import normalise
@@ -69,6 +71,25 @@ def test_judge_rankings(spark):
     assert row.random == pytest.approx((1 + 0.6309297535714575) / 2 / 2)
 
 
+def test_rankings_for_the_holdout_are_made_side_by_side(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    all_begun = Barrier(2, timeout=60)
+
+    def by_hotel(order):
+        def rank(spark, data_dir):
+            all_begun.wait()
+            return rank_within_search(tables.holdout(spark, data_dir).select("srch_id", "prop_id").distinct(), order)
+
+        return rank
+
+    monkeypatch.setattr(backtest, "RANKINGS", {"by_hotel": by_hotel("prop_id"), "by_search": by_hotel("srch_id")})
+    row = backtest.holdout_ndcg(spark, folder).first()
+    alone = {name: rank_within_search(tables.holdout(spark, folder).select("srch_id", "prop_id").distinct(), order)
+             for name, order in (("by_hotel", "prop_id"), ("by_search", "srch_id"))}
+    assert row == backtest.judge_rankings(tables.holdout(spark, folder), tables.holdout_outcomes(spark, folder), alone).first()
+    assert row.by_hotel != row.by_search
+
+
 def test_monthly_backtest_learns_from_earlier_months_only(spark, data_root, scratch_dir):
     log = spark.read.parquet(f"{data_root}/sf0.001/search_impressions.parquet")
 
